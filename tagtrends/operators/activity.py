@@ -16,7 +16,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtrends.functions import parse_day
+from tagtrends.functions import parse_day, parse_time
 
 POINTER_KINDS = ("c", "v", "ph", "pl")
 """Kinds that reach tags through their ``post_id``: comments, votes, post history, post links."""
@@ -144,3 +144,36 @@ def tag_activity(
         own.unionByName(pointer)
         .select("community", "kind", "source_id", F.explode("tags").alias("tag"), "creation_date")
     )
+
+
+def activity_counts_by(
+    lookup: DataFrame,
+    comments: DataFrame,
+    votes: DataFrame,
+    post_history: DataFrame,
+    post_links: DataFrame,
+    bucket,
+    name: str,
+) -> DataFrame:
+    """(community, kind, <name>, n): distinct activities (each counted once, whatever its tags).
+
+    ``bucket`` maps the activity's time (``timestamp_ntz``) to a grouping value, such as its year or
+    hour. Only activities of :func:`tag_activity` count: a lookup post or a pointer row whose post
+    is in the lookup, with a valid day. Pointer rows are counted per post first, so the semi-join
+    with the lookup sees at most one row per (post, kind, bucket).
+    """
+    rows = pointer_rows(comments, votes, post_history, post_links).withColumn("_t", parse_time("time_text"))
+    per_post = (
+        rows.where(F.col("_t").isNotNull())
+        .groupBy("community", "post_id", "kind", bucket(F.col("_t")).alias(name))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(lookup.select("community", "post_id"), ["community", "post_id"], "left_semi")
+        .select("community", "kind", name, "n")
+    )
+    own = lookup.where(F.col("created_at").isNotNull()).select(
+        "community",
+        F.when(F.col("is_question"), F.lit("q")).otherwise(F.lit("a")).alias("kind"),
+        bucket(F.col("created_at")).alias(name),
+        F.lit(1).cast("bigint").alias("n"),
+    )
+    return own.unionByName(per_post).groupBy("community", "kind", name).agg(F.sum("n").cast("bigint").alias("n"))

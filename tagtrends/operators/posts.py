@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtrends.functions import parse_day, parse_tags
+from tagtrends.functions import parse_day, parse_tags, parse_time
 
 _KEY = ("community", "id")
 
@@ -33,33 +33,55 @@ LOOKUP_POST_COLUMNS = ["community", "id", "post_type_id", "parent_id", "creation
 """Post columns the tag lookup needs; everything else stays in the Parquet files."""
 
 
-def post_tags(current_posts: DataFrame) -> DataFrame:
-    """Tag lookup: (community, post_id, is_question, tags, creation_date) for questions and answers.
+def tagged_posts(current_posts: DataFrame, extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Questions and answers with the tags they lend, plus ``extra`` columns of the post itself.
 
-    A question is ``post_type_id = 1`` with non-null tag text; an answer is ``post_type_id = 2``
-    whose parent is such a question of the same site, and takes that question's tags (its own are
-    ignored). Untagged questions, orphan answers and other post types are absent. ``creation_date``
-    is the post's own day, null when its time text is invalid.
+    Columns: community, post_id, is_question, tags, creation_date, created_at (the full creation
+    time, ``timestamp_ntz`` in UTC), then ``extra`` and, for answers,
+    ``parent_id`` (null for questions). A question is ``post_type_id = 1`` with non-null tag text; an
+    answer is ``post_type_id = 2`` whose parent is such a question of the same site and takes that
+    question's tags (its own are ignored). Untagged questions, orphan answers and other post types
+    are absent. ``creation_date`` is the post's own day, null when its time text is invalid.
 
     Input must hold one row per (community, id), e.g. the output of :func:`merge_post_versions`.
     """
+    extra = list(extra)
     questions = current_posts.where((F.col("post_type_id") == 1) & F.col("tags").isNotNull()).select(
         "community",
         F.col("id").alias("post_id"),
         F.lit(True).alias("is_question"),
         parse_tags("tags").alias("tags"),
         parse_day("creation_date").alias("creation_date"),
+        parse_time("creation_date").alias("created_at"),
+        *extra,
+        F.lit(None).cast("bigint").alias("parent_id"),
     )
     answers = current_posts.where((F.col("post_type_id") == 2) & F.col("parent_id").isNotNull()).select(
-        "community", F.col("id").alias("post_id"), "parent_id", parse_day("creation_date").alias("creation_date")
+        "community",
+        F.col("id").alias("post_id"),
+        "parent_id",
+        parse_day("creation_date").alias("creation_date"),
+        parse_time("creation_date").alias("created_at"),
+        *extra,
     )
     parents = questions.select("community", F.col("post_id").alias("parent_id"), "tags")
     answered = answers.join(parents, ["community", "parent_id"], "inner").select(
-        "community", "post_id", F.lit(False).alias("is_question"), "tags", "creation_date"
+        "community", "post_id", F.lit(False).alias("is_question"), "tags", "creation_date", "created_at", *extra, "parent_id"
     )
     return questions.unionByName(answered)
 
 
+def post_tags(current_posts: DataFrame) -> DataFrame:
+    """Tag lookup: (community, post_id, is_question, tags, creation_date), one row per question or answer."""
+    return tagged_posts(current_posts).select("community", "post_id", "is_question", "tags", "creation_date")
+
+
 def current_post_tags(posts: DataFrame) -> DataFrame:
     """:func:`post_tags` over the current versions of staged posts, reading only the needed columns."""
     return post_tags(merge_post_versions(posts.select(*LOOKUP_POST_COLUMNS)))
+
+
+def current_tagged_posts(posts: DataFrame, extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """:func:`tagged_posts` over current versions; reads the lookup columns plus ``extra`` only."""
+    cols = list(dict.fromkeys([*LOOKUP_POST_COLUMNS, *extra]))
+    return tagged_posts(merge_post_versions(posts.select(*cols)), extra)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrends.operators import reports
+from tagtrends.operators import graph, network, quality, reports, sketches, tag_stats, users
 from tagtrends.operators.activity import tag_activity as _tag_activity
 from tagtrends.operators.popularity import (
     daily_kind_counts as _daily_kind_counts,
@@ -27,6 +27,7 @@ from tagtrends.operators.posts import current_post_tags, merge_post_versions as
 from tagtrends.operators.windows import parse_date, parse_interval
 from tagtrends.sources import open_dump
 from tagtrends.sources import loaders
+from tagtrends.session import checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -215,3 +216,138 @@ def tag_share_change(spark: SparkSession, root: str, cfg: ReportConfig = STANDAR
 
 def rising_tags(spark: SparkSession, root: str, cfg: ReportConfig = STANDARD) -> DataFrame:
     return reports.rising_tags(tag_share_change(spark, root, cfg), cfg.rising_k)
+
+
+# ---- tag analyses --------------------------------------------------------------------------------
+
+def orphan_activity(spark: SparkSession, root: str) -> DataFrame:
+    d = open_dump(spark, root)
+    return quality.orphan_activity(d.posts, d.comments, d.votes, d.post_history, d.post_links)
+
+
+def unknown_tags(spark: SparkSession, root: str) -> DataFrame:
+    d = open_dump(spark, root)
+    return tag_stats.unknown_tags(d.posts, d.tags)
+
+
+def tag_count_audit(spark: SparkSession, root: str) -> DataFrame:
+    d = open_dump(spark, root)
+    return tag_stats.tag_count_audit(d.posts, d.tags)
+
+
+def tag_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    d = open_dump(spark, root)
+    return tag_stats.tag_first_seen(d.posts, d.tags)
+
+
+def unanswered_rate_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    return tag_stats.unanswered_rate_by_tag(open_dump(spark, root).posts)
+
+
+def accepted_answer_rate_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    return tag_stats.accepted_answer_rate_by_tag(open_dump(spark, root).posts)
+
+
+def closed_question_rate_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    return tag_stats.closed_question_rate_by_tag(open_dump(spark, root).posts)
+
+
+def duplicate_rate_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    d = open_dump(spark, root)
+    return tag_stats.duplicate_rate_by_tag(d.posts, d.post_links)
+
+
+def question_score_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    return tag_stats.question_score_by_tag(open_dump(spark, root).posts)
+
+
+def answer_latency_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    return tag_stats.answer_latency_by_tag(open_dump(spark, root).posts)
+
+
+def vote_type_breakdown_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    d = open_dump(spark, root)
+    return tag_stats.vote_type_breakdown_by_tag(d.posts, d.votes)
+
+
+def edit_activity_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    d = open_dump(spark, root)
+    return tag_stats.edit_activity_by_tag(d.posts, d.post_history)
+
+
+def tag_badge_awards(spark: SparkSession, root: str) -> DataFrame:
+    d = open_dump(spark, root)
+    return tag_stats.tag_badge_awards(d.badges, d.tags)
+
+
+def top_answerers_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    d = open_dump(spark, root)
+    return users.top_answerers_by_tag(d.posts, d.users, 5)
+
+
+def user_tag_activity(spark: SparkSession, root: str) -> DataFrame:
+    d = open_dump(spark, root)
+    return users.user_tag_activity(d.posts, d.comments)
+
+
+def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    d = open_dump(spark, root)
+    return users.user_sessions(d.posts, d.comments, 30)
+
+
+# ---- network measures ----------------------------------------------------------------------------
+
+def network_tag_popularity(spark: SparkSession, root: str) -> DataFrame:
+    return network.network_tag_popularity(open_dump(spark, root))
+
+
+def community_activity_share(spark: SparkSession, root: str) -> DataFrame:
+    return network.community_activity_share(open_dump(spark, root))
+
+
+def hourly_activity_profile(spark: SparkSession, root: str) -> DataFrame:
+    return network.hourly_activity_profile(open_dump(spark, root))
+
+
+def quarterly_activity_counts(spark: SparkSession, root: str) -> DataFrame:
+    return network.quarterly_activity_counts(open_dump(spark, root))
+
+
+def cross_site_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return network.cross_site_accounts(open_dump(spark, root))
+
+
+def activity_rank_tags(spark: SparkSession, root: str, cfg: ReportConfig = STANDARD) -> DataFrame:
+    return network.activity_rank_tags(open_dump(spark, root), cfg.start, cfg.end, cfg.rank_k)
+
+
+def rolling_tag_share(spark: SparkSession, root: str, cfg: ReportConfig = STANDARD) -> DataFrame:
+    result = network.rolling_tag_share(open_dump(spark, root).for_site(cfg.site), cfg.start, cfg.end, 28, 7)
+    return result.drop("community")
+
+
+def approx_top_tags(spark: SparkSession, root: str) -> DataFrame:
+    return network.approx_top_tags(open_dump(spark, root), 0.01)
+
+
+def approx_distinct_users_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    d = open_dump(spark, root)
+    return sketches.approx_distinct_users_by_tag(d.posts, d.comments)
+
+
+def approx_answer_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_answer_latency_quantiles(open_dump(spark, root).posts)
+
+
+def approx_reputation_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_reputation_quantiles(open_dump(spark, root).users)
+
+
+def linked_post_clusters(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_dir(spark)
+    d = open_dump(spark, root)
+    return graph.linked_post_clusters(d.posts, d.post_links)
+
+
+def dump_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dump_quality_report(open_dump(spark, root))
