@@ -351,3 +351,39 @@ def linked_post_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def dump_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.dump_quality_report(open_dump(spark, root))
+
+
+# ---- raw dumps -----------------------------------------------------------------------------------
+
+def _dump_lines(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root.rstrip('/')}/dump_lines.parquet").select("community", "file_name", "line_no", "line")
+
+
+def xml_row_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Row elements of the raw dump lines under ``root`` with decoded attributes."""
+    from tagtrends.sources.xml import xml_row_scan as scan
+
+    return scan(_dump_lines(spark, root))
+
+
+def stage_dumps(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the raw dump lines under ``root`` into typed tables; returns rows loaded and quarantined.
+
+    The staged tables go to ``staged-<hash of root>`` in the session's checkpoint folder; sites
+    staged by an earlier run are skipped.
+    """
+    import hashlib
+
+    from tagtrends.plans.staging import stage_dumps as stage
+
+    target = f"{checkpoint_dir(spark).rstrip('/')}/staged-{hashlib.sha1(root.encode()).hexdigest()[:12]}"
+    return stage(spark, _dump_lines(spark, root), target)
+
+
+# ---- forecasts -----------------------------------------------------------------------------------
+
+def tag_share_forecast(spark: SparkSession, root: str, cfg: ReportConfig = STANDARD) -> DataFrame:
+    """Linear-trend forecast of each tag's share for the next three windows of the standard report."""
+    from tagtrends.operators.forecast import tag_share_forecast as forecast
+
+    return forecast(popularity_report(spark, root, cfg), parse_interval(cfg.interval).days, horizon=3, history=8)

@@ -25,3 +25,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     path = tempfile.mkdtemp(prefix="tagtrends-checkpoints-")
     sc.setCheckpointDir(path)
     return path
+
+
+_ABSENT = ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_parquet_if_present(spark: SparkSession, path: str, schema=None):
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        df = reader.parquet(path)
+        if schema is not None:
+            df.inputFiles()
+        return df
+    except Exception as err:
+        if any(marker in str(err) for marker in _ABSENT):
+            return None
+        raise
