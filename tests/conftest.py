@@ -41,3 +41,8 @@ def spark():
 def scratch():
     """A fresh folder for files a test writes."""
     return tempfile.mkdtemp(prefix="tagtrends-test-")
+
+
+def odd_dir() -> str:
+    """The small copy of the tables with nulls, repeated rows and repeated keys, beside the samples."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
