@@ -25,7 +25,9 @@ def merge_post_versions(posts: DataFrame, columns: list[str] | None = None) -> D
     keep = list(columns) if columns is not None else list(posts.columns)
     rest = [c for c in keep if c not in (*_KEY, "last_activity_date")]
     latest = F.max(F.struct("last_activity_date", *rest)).alias("_v")
-    merged = posts.groupBy(*_KEY).agg(latest)
+    # Keys are never null in staged posts; stating it keeps every use of the merged posts one
+    # identical plan, so Spark computes and shuffles them once however often a job refers to them.
+    merged = posts.where(F.col("community").isNotNull() & F.col("id").isNotNull()).groupBy(*_KEY).agg(latest)
     return merged.select(*_KEY, *[F.col(f"_v.{c}").alias(c) for c in keep if c not in _KEY]).select(*keep)
 
 

@@ -24,7 +24,11 @@ def read_staged_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"staged table '{name}' at {path} lacks declared column(s): {', '.join(missing)}")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    actual = {f.name: f.dataType for f in df.schema.fields}
+    return df.select(
+        [F.col(f.name) if actual[f.name] == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
+         for f in schema.fields]
+    )
 
 
 class Dump:
