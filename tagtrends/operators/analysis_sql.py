@@ -427,3 +427,62 @@ ranked AS (
 )
 SELECT start, rank, tag, change FROM ranked WHERE rank <= {k}"""
 )
+
+TAG_COOCCURRENCE_SQL = f"""{_LOOKUP},
+dict AS (SELECT DISTINCT community, tag_name AS tag FROM tags),
+qt AS (
+  SELECT DISTINCT x.community, x.post_id, x.tag FROM (
+    SELECT community, post_id, unnest(tags) AS tag FROM post_tags WHERE is_question
+  ) x JOIN dict d ON d.community = x.community AND d.tag = x.tag
+),
+n AS (SELECT community, tag, count(*) AS n FROM qt GROUP BY community, tag),
+pairs AS (
+  SELECT a.community, a.tag AS tag_a, b.tag AS tag_b, count(*) AS questions
+  FROM qt a JOIN qt b ON a.community = b.community AND a.post_id = b.post_id AND a.tag < b.tag
+  GROUP BY a.community, a.tag, b.tag
+)
+SELECT p.community, p.tag_a, p.tag_b, p.questions, p.questions / (na.n + nb.n - p.questions) AS jaccard
+FROM pairs p JOIN n na ON na.community = p.community AND na.tag = p.tag_a
+JOIN n nb ON nb.community = p.community AND nb.tag = p.tag_b"""
+
+
+def _quality_checks(table: str, time_col: str | None, post_ref: str | None) -> str:
+    parts = [
+        f"SELECT '{table}' AS table_name, 'rows' AS \"check\", (SELECT count(*) FROM {table}) AS value",
+        f"SELECT '{table}', 'exact_copies', (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))",
+        f"SELECT '{table}', 'keys_with_versions', (SELECT count(*) FROM (SELECT community, id FROM (SELECT DISTINCT * FROM {table}) "
+        "GROUP BY community, id HAVING count(*) >= 2))",
+    ]
+    if time_col:
+        parts.append(f"SELECT '{table}', 'null_time', (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) WHERE {time_col} IS NULL)")
+        parts.append(
+            f"SELECT '{table}', 'bad_time', (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) "
+            f"WHERE {time_col} IS NOT NULL AND {day_sql(time_col)} IS NULL)"
+        )
+    if post_ref == "post_id":
+        parts.append(
+            f"SELECT '{table}', 'missing_post', (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) x "
+            "WHERE NOT EXISTS (SELECT 1 FROM posts p WHERE p.community = x.community AND p.id = x.post_id))"
+        )
+    if post_ref == "parent_id":
+        parts.append(
+            f"SELECT '{table}', 'missing_post', (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) x "
+            "WHERE x.post_type_id = 2 AND (x.parent_id IS NULL OR NOT EXISTS "
+            "(SELECT 1 FROM posts p WHERE p.community = x.community AND p.id = x.parent_id)))"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+DUMP_QUALITY_REPORT_SQL = "\nUNION ALL ".join(
+    _quality_checks(t, tc, pr)
+    for t, tc, pr in [
+        ("posts", "creation_date", "parent_id"),
+        ("comments", "creation_date", "post_id"),
+        ("votes", "creation_date", "post_id"),
+        ("post_history", "creation_date", "post_id"),
+        ("post_links", "creation_date", "post_id"),
+        ("tags", None, None),
+        ("users", "creation_date", None),
+        ("badges", "date", None),
+    ]
+)

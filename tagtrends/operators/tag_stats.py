@@ -239,3 +239,46 @@ def tag_count_audit(posts: DataFrame, tags: DataFrame) -> DataFrame:
         "community", "tag_name", "stored_count", "computed_count",
         (F.col("stored_count") - F.col("computed_count")).alias("difference"),
     )
+
+
+def tag_cooccurrence(posts: DataFrame, tags: DataFrame) -> DataFrame:
+    """How often two dictionary tags label the same question, per site, with their Jaccard ratio.
+
+    Pairs come from each question's own tag list (a handful of names), generated with array
+    functions in binary name order, so no tag's questions are ever paired with each other.
+    Pair counts and per-tag question counts are single aggregations with map-side combining.
+    """
+    names = tags.select("community", F.col("tag_name").alias("tag")).distinct()
+    questions = _questions(posts).select("community", "post_id", F.array_sort("tags").alias("t"))
+    pairs = questions.select(
+        "community",
+        F.explode(
+            F.flatten(
+                F.transform(
+                    "t",
+                    lambda a, i: F.transform(
+                        F.slice("t", i + 2, F.greatest(F.size("t") - i - 1, F.lit(0))),
+                        lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b")),
+                    ),
+                )
+            )
+        ).alias("p"),
+    ).select("community", "p.tag_a", "p.tag_b")
+    in_dict = (
+        pairs.join(names.withColumnRenamed("tag", "tag_a"), ["community", "tag_a"], "left_semi")
+        .join(names.withColumnRenamed("tag", "tag_b"), ["community", "tag_b"], "left_semi")
+    )
+    both = in_dict.groupBy("community", "tag_a", "tag_b").agg(F.count(F.lit(1)).alias("questions"))
+    per_tag = (
+        questions.select("community", F.explode("t").alias("tag"))
+        .join(names, ["community", "tag"], "left_semi")
+        .groupBy("community", "tag")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    joined = both.join(
+        per_tag.select("community", F.col("tag").alias("tag_a"), F.col("_n").alias("_na")), ["community", "tag_a"]
+    ).join(per_tag.select("community", F.col("tag").alias("tag_b"), F.col("_n").alias("_nb")), ["community", "tag_b"])
+    return joined.select(
+        "community", "tag_a", "tag_b", "questions",
+        (F.col("questions") / (F.col("_na") + F.col("_nb") - F.col("questions"))).alias("jaccard"),
+    )

@@ -235,6 +235,11 @@ def tag_count_audit(spark: SparkSession, root: str) -> DataFrame:
     return tag_stats.tag_count_audit(d.posts, d.tags)
 
 
+def tag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    d = open_dump(spark, root)
+    return tag_stats.tag_cooccurrence(d.posts, d.tags)
+
+
 def tag_first_seen(spark: SparkSession, root: str) -> DataFrame:
     d = open_dump(spark, root)
     return tag_stats.tag_first_seen(d.posts, d.tags)

@@ -69,6 +69,8 @@ CASES = {
     "activity_rank_tags": (C.activity_rank_tags, A.ACTIVITY_RANK_TAGS_SQL),
     "rolling_tag_share": (C.rolling_tag_share, A.ROLLING_TAG_SHARE_SQL),
     "tag_first_seen": (C.tag_first_seen, A.TAG_FIRST_SEEN_SQL),
+    "tag_cooccurrence": (C.tag_cooccurrence, A.TAG_COOCCURRENCE_SQL),
+    "dump_quality_report": (C.dump_quality_report, A.DUMP_QUALITY_REPORT_SQL),
     "unknown_tags": (C.unknown_tags, A.UNKNOWN_TAGS_SQL),
     "tag_count_audit": (C.tag_count_audit, A.TAG_COUNT_AUDIT_SQL),
     "orphan_activity": (C.orphan_activity, A.ORPHAN_ACTIVITY_SQL),
@@ -99,6 +101,7 @@ def test_matches_sql_on_smallest_sample(spark, name):
 @pytest.mark.parametrize(
     "name",
     ["relative_popularity", "merge_post_versions", "post_tags", "orphan_activity", "unknown_tags", "tag_count_audit",
+     "tag_cooccurrence", "dump_quality_report",
      "user_sessions", "dump_lines_free_loaders"],
 )
 def test_matches_sql_on_odd_rows(spark, name):
