@@ -2,7 +2,7 @@
 
 Usage::
 
-    spark-submit -m tagtrends.plans.popularity_job START END INTERVAL DUMP_ROOT OUTPUT_ROOT [SITE] [DAY_RULE]
+    spark-submit tagtrends/plans/popularity_job.py START END INTERVAL DUMP_ROOT OUTPUT_ROOT SITE [DAY_RULE]
 
 e.g. ``2020-01-01 2022-12-31 "56 days" s3://dumps/staged s3://reports/velocode velocode``. The
 interval must be a positive whole number of days or weeks and the dates ``YYYY-MM-DD``; anything

@@ -60,3 +60,11 @@ def test_flagship_plan_is_all_jvm_and_has_no_cartesian_product(spark):
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in plan
     assert "PushedFilters: [IsNotNull(community), EqualTo(community,velocode)" in plan
+
+
+def test_one_day_and_reversed_ranges(spark):
+    dump = open_dump(spark, data_dir("sf0.01"))
+    tags = dump.for_site(SITE).tags.select("tag_name").distinct().count()
+    one = relative_popularity(dump, SITE, "2021-03-04", "2021-03-04", "1 week")
+    assert one.count() == tags and one.select("start").distinct().count() == 1
+    assert relative_popularity(dump, SITE, "2021-03-05", "2021-03-04", "1 week").count() == 0
