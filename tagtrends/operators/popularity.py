@@ -78,9 +78,18 @@ def daily_kind_counts(
     return daily_counts_from_tagged(tagged, day_rule)
 
 
+def day_tag_grid(dict_tags: DataFrame, start: date, end: date) -> DataFrame:
+    """(community, tag, creation_date): every day of [start, end] for every dictionary tag.
+
+    Generated per dictionary row with ``explode(sequence(...))``: its size is the dictionary
+    times the days of the range, whatever the activity.
+    """
+    return dict_tags.select("community", "tag", F.explode(range_days(start, end)).alias("creation_date"))
+
+
 def dense_daily_counts(daily: DataFrame, dict_tags: DataFrame, start: date, end: date) -> DataFrame:
     """Daily counts on the full grid of [start, end] days times dictionary tags; gaps stay null."""
-    grid = dict_tags.select("community", "tag", F.explode(range_days(start, end)).alias("creation_date"))
+    grid = day_tag_grid(dict_tags, start, end)
     in_range = daily.where(F.col("creation_date").between(F.lit(start), F.lit(end)))
     return grid.join(in_range, ["community", "creation_date", "tag"], "left").select(
         "community", "creation_date", "tag", *DAY_COUNT_COLUMNS

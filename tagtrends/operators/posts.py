@@ -35,6 +35,28 @@ LOOKUP_POST_COLUMNS = ["community", "id", "post_type_id", "parent_id", "creation
 """Post columns the tag lookup needs; everything else stays in the Parquet files."""
 
 
+def filter_questions(posts: DataFrame) -> DataFrame:
+    """Questions that carry tag text: ``post_type_id = 1`` and non-null ``tags``."""
+    return posts.where((F.col("post_type_id") == 1) & F.col("tags").isNotNull())
+
+
+def filter_answers(posts: DataFrame) -> DataFrame:
+    """Answers that name a parent: ``post_type_id = 2`` and non-null ``parent_id``."""
+    return posts.where((F.col("post_type_id") == 2) & F.col("parent_id").isNotNull())
+
+
+def question_tags(current_posts: DataFrame) -> DataFrame:
+    """(community, post_id, tags): each tagged question's distinct tag names."""
+    return filter_questions(current_posts).select("community", F.col("id").alias("post_id"), parse_tags("tags").alias("tags"))
+
+
+def answer_tags(current_posts: DataFrame) -> DataFrame:
+    """(community, post_id, tags): each answer with the tags of its question; orphans are absent."""
+    parents = question_tags(current_posts).withColumnRenamed("post_id", "parent_id")
+    answers = filter_answers(current_posts).select("community", F.col("id").alias("post_id"), "parent_id")
+    return answers.join(parents, ["community", "parent_id"], "inner").select("community", "post_id", "tags")
+
+
 def tagged_posts(current_posts: DataFrame, extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Questions and answers with the tags they lend, plus ``extra`` columns of the post itself.
 
@@ -48,7 +70,7 @@ def tagged_posts(current_posts: DataFrame, extra: list[str] | tuple[str, ...] =
     Input must hold one row per (community, id), e.g. the output of :func:`merge_post_versions`.
     """
     extra = list(extra)
-    questions = current_posts.where((F.col("post_type_id") == 1) & F.col("tags").isNotNull()).select(
+    questions = filter_questions(current_posts).select(
         "community",
         F.col("id").alias("post_id"),
         F.lit(True).alias("is_question"),
@@ -58,7 +80,7 @@ def tagged_posts(current_posts: DataFrame, extra: list[str] | tuple[str, ...] =
         *extra,
         F.lit(None).cast("bigint").alias("parent_id"),
     )
-    answers = current_posts.where((F.col("post_type_id") == 2) & F.col("parent_id").isNotNull()).select(
+    answers = filter_answers(current_posts).select(
         "community",
         F.col("id").alias("post_id"),
         "parent_id",

@@ -13,7 +13,7 @@ import re
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _UNIT_MICROS = {
@@ -103,3 +103,8 @@ def range_window_indexes(interval: Interval, start: date, end: date) -> Column:
     if start > end:
         return F.array().cast("array<bigint>")
     return F.array_distinct(F.transform(range_days(start, end), lambda d: interval.window_index(d)))
+
+
+def date_spine(spark: SparkSession, start: date, end: date) -> DataFrame:
+    """(creation_date): one row per day of [start, end], both ends included; empty when start > end."""
+    return spark.range(1).select(F.explode(range_days(start, end)).alias("creation_date"))

@@ -102,3 +102,22 @@ def test_sub_day_windows(spark):
     rows = df.select(iv.window_index(F.col("d")).alias("w"), iv.window_start_day(iv.window_index(F.col("d"))).alias("s")).collect()
     assert [r.w for r in rows] == [0, 0, 1, 2]
     assert [r.s for r in rows] == [dt.date(1970, 1, 1), dt.date(1970, 1, 1), dt.date(1970, 1, 2), dt.date(1970, 1, 4)]
+
+
+def test_date_spine(spark):
+    from tagtrends.operators.windows import date_spine
+
+    days = [r[0] for r in date_spine(spark, dt.date(2020, 2, 27), dt.date(2020, 3, 1)).collect()]
+    assert days == [dt.date(2020, 2, 27), dt.date(2020, 2, 28), dt.date(2020, 2, 29), dt.date(2020, 3, 1)]
+    assert date_spine(spark, dt.date(2020, 3, 2), dt.date(2020, 3, 1)).count() == 0
+
+
+def test_answer_tags_follow_their_question(spark):
+    from tagtrends.operators.posts import answer_tags, question_tags
+
+    posts = spark.createDataFrame(
+        [("s", 1, 1, None, "<a><b>"), ("s", 2, 2, 1, "<own>"), ("s", 3, 2, 99, None), ("t", 2, 2, 1, None)],
+        "community string, id long, post_type_id int, parent_id long, tags string",
+    )
+    assert [(r.post_id, r.tags) for r in question_tags(posts).collect()] == [(1, ["a", "b"])]
+    assert [(r.community, r.post_id, r.tags) for r in answer_tags(posts).collect()] == [("s", 2, ["a", "b"])]

@@ -57,7 +57,7 @@ def test_result_does_not_depend_on_partitioning_or_zone(spark):
 def test_flagship_plan_is_all_jvm_and_has_no_cartesian_product(spark):
     df = relative_popularity(open_dump(spark, data_dir("sf0.01")), SITE, START, END, "56 days")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+    for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition"):
         assert banned not in plan
     assert "PushedFilters: [IsNotNull(community), EqualTo(community,velocode)" in plan
 
