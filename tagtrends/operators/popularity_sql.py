@@ -217,3 +217,10 @@ def fill(template: str, **params: object) -> str:
     for name, value in params.items():
         out = out.replace("{" + name + "}", str(value))
     return out
+
+
+DAILY_ACTIVITY_COUNTS_SQL = f"""{_BASE}
+SELECT community, creation_date, tag,
+    {_DAILY_SUMS}
+FROM tag_activity GROUP BY community, creation_date, tag"""
+"""All-time daily counts of every tag under the any-kind day rule (absent kinds count 0)."""
