@@ -97,13 +97,17 @@ def tagged_day_counts(
     post_links: DataFrame,
     start: date | None = None,
     end: date | None = None,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """(community, creation_date, kind, n, tags): activity counts per post and day with the post's tags.
 
     Questions and answers come from the lookup itself (one each, on the post's day); the pointer
-    tables are pre-aggregated and joined to the lookup once.
+    tables are pre-aggregated and joined to the lookup once. ``days`` (community, creation_date),
+    when given, keeps only activity on those days, before the lookup join.
     """
     pointer = pointer_day_counts(comments, votes, post_history, post_links, start, end)
+    if days is not None:
+        pointer = pointer.join(days, ["community", "creation_date"], "left_semi")
     joined = pointer.join(lookup.select("community", "post_id", "tags"), ["community", "post_id"], "inner").select(
         "community", "creation_date", "kind", "n", "tags"
     )
@@ -114,6 +118,8 @@ def tagged_day_counts(
         F.lit(1).cast("bigint").alias("n"),
         "tags",
     )
+    if days is not None:
+        own = own.join(days, ["community", "creation_date"], "left_semi")
     return own.unionByName(joined)
 
 

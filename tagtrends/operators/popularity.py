@@ -65,16 +65,19 @@ def daily_counts_from_tagged(tagged: DataFrame, day_rule: str = "all_kinds") ->
 
 
 def daily_kind_counts(
-    dump, day_rule: str = "all_kinds", start: date | None = None, end: date | None = None
+    dump, day_rule: str = "all_kinds", start: date | None = None, end: date | None = None,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """Per (community, creation_date, tag) the six activity counts, under a day rule.
 
     ``dump`` provides posts, comments, votes, post_history and post_links. Optional ``start`` and
     ``end`` restrict activity days; the tag lookup itself is never date-filtered, so older posts
-    still lend their tags.
+    still lend their tags. ``days`` (community, creation_date) further restricts activity to the
+    listed days, before the lookup join (used to recompute only part of a result).
     """
     lookup = current_post_tags(dump.posts)
-    tagged = tagged_day_counts(lookup, dump.comments, dump.votes, dump.post_history, dump.post_links, start, end)
+    tagged = tagged_day_counts(lookup, dump.comments, dump.votes, dump.post_history, dump.post_links, start, end,
+                               days)
     return daily_counts_from_tagged(tagged, day_rule)
 
 
@@ -97,13 +100,15 @@ def dense_daily_counts(daily: DataFrame, dict_tags: DataFrame, start: date, end:
 
 
 def interval_tag_counts(
-    daily: DataFrame, dict_tags: DataFrame, interval: Interval, start: date, end: date
+    daily: DataFrame, dict_tags: DataFrame, interval: Interval, start: date, end: date,
+    windows: DataFrame | None = None,
 ) -> DataFrame:
     """(community, window, start, end, tag, six counts): window sums of in-range daily counts.
 
     One row per (window holding a day of [start, end], dictionary tag); a count is null when the
     tag has no counted day in the window. ``window`` is the window's index from the epoch, the
-    key that stays unique even when windows shorter than a day share a start day.
+    key that stays unique even when windows shorter than a day share a start day. ``windows``
+    (community, window) limits the rows to those windows.
     """
     in_range = daily.where(F.col("creation_date").between(F.lit(start), F.lit(end))).withColumn(
         "window", interval.window_index(F.col("creation_date"))
@@ -111,6 +116,8 @@ def interval_tag_counts(
     sums = [F.sum(d).alias(c) for d, c in zip(DAY_COUNT_COLUMNS, INTERVAL_COUNT_COLUMNS)]
     per_window = in_range.groupBy("community", "window", "tag").agg(*sums)
     grid = dict_tags.select("community", "tag", F.explode(range_window_indexes(interval, start, end)).alias("window"))
+    if windows is not None:
+        grid = grid.join(windows.select("community", "window"), ["community", "window"], "left_semi")
     return (
         grid.join(per_window, ["community", "window", "tag"], "left")
         .withColumns({"start": interval.window_start_day(F.col("window")), "end": interval.window_end_day(F.col("window"))})
@@ -155,15 +162,26 @@ def network_relative_popularity(
     interval: str | Interval,
     day_rule: str = "all_kinds",
     whole_days_only: bool = True,
+    windows: DataFrame | None = None,
 ) -> DataFrame:
     """Relative popularity of every site of ``dump`` in one job: (community, window, RESULT_COLUMNS).
 
     Sites never mix: every join and grouping carries ``community``. All sites share the windows.
+    ``windows`` (community, window) restricts the work and the rows to those windows; their rows
+    equal those of a full run, since a window's totals and shares depend on its own days only.
     """
     start_d, end_d = parse_date(start), parse_date(end)
     iv = interval if isinstance(interval, Interval) else parse_interval(interval, whole_days_only)
-    daily = daily_kind_counts(dump, day_rule, start_d, end_d)
-    counts = interval_tag_counts(daily, dictionary(dump.tags), iv, start_d, end_d)
+    days = None
+    if windows is not None:
+        days = windows.select("community", F.explode(
+            F.filter(
+                F.sequence(iv.window_start_day(F.col("window")), F.date_sub(iv.window_end_day(F.col("window")), 1)),
+                lambda d: d.between(F.lit(start_d), F.lit(end_d)),
+            )
+        ).alias("creation_date"))
+    daily = daily_kind_counts(dump, day_rule, start_d, end_d, days)
+    counts = interval_tag_counts(daily, dictionary(dump.tags), iv, start_d, end_d, windows)
     return with_totals_and_shares(counts).select("community", "window", *RESULT_COLUMNS)
 
 

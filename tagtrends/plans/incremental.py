@@ -1,56 +1,130 @@
-"""Incremental refresh of stored popularity results.
-
-Results are stored per window (``<store>/result/start=<day>/``) together with a fingerprint of
-each window's rows (``<store>/fingerprints``): an order-independent XOR of row hashes, which
-covers every tag row of the window, so a changed count, a late row, a moved post version or a
-changed dictionary all change it. A refresh recomputes the aggregated counts, compares the
-fingerprints and rewrites only the windows whose fingerprint changed (dynamic partition
-overwrite). Fingerprints are written after results, so a refresh stopped midway redoes the
-unfinished windows next time and ends equal to a full run.
+"""Incremental refresh of stored popularity results after new dump rows are added.
+
+State kept under ``<store>``:
+
+* ``result/start=<day>/`` — the result rows, one folder per window;
+* ``files.parquet`` — the input files already reflected in the result, per table;
+* ``dictionary.parquet`` — a fingerprint of the site's dictionary.
+
+A refresh finds the rows of files not seen before and derives the windows they touch:
+
+* the window of each new comment, vote, history row or link;
+* for each post with a new row (a new post or a new version, whose tags may differ): the windows
+  of the post itself, of its answers, and of every comment, vote, history row and link on the post
+  or on those answers, since all of them take their tags from it.
+
+Only those windows are recomputed (activity is filtered to their days before the tag lookup join)
+and rewritten with dynamic partition overwrite; a changed dictionary recomputes every window. The
+file list and dictionary fingerprint are written after the results, so a refresh stopped midway
+sees the same new files again and ends equal to a full run.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrends.operators.popularity import RESULT_COLUMNS, relative_popularity
+from tagtrends.functions import parse_day
+from tagtrends.operators.popularity import RESULT_COLUMNS, network_relative_popularity
+from tagtrends.operators.posts import merge_post_versions
+from tagtrends.operators.windows import parse_date, parse_interval
 from tagtrends.session import checkpoint_dir, read_parquet_if_present
+from tagtrends.sources.staged import Dump, read_staged_table
+
+TABLES = ("posts", "comments", "votes", "post_history", "post_links", "tags")
+POINTERS = ("comments", "votes", "post_history", "post_links")
+
+
+def _tables_with_files(spark: SparkSession, root: str, site: str) -> dict[str, DataFrame]:
+    return {
+        n: read_staged_table(spark, root, n, with_file=True).where(F.col("community") == site) for n in TABLES
+    }
+
+
+def _input_files(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table, file) of every input file holding rows of the site.
 
+    Only the file-path metadata column is read, and each task reduces it to its few distinct
+    files before the shuffle.
+    """
+    frames = [df.select(F.lit(n).alias("table"), F.col("_file").alias("file")) for n, df in tables.items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.distinct()
 
-def window_fingerprints(result: DataFrame) -> DataFrame:
-    """(start, fingerprint): XOR of the hashes of all result rows of each window."""
-    row_hash = F.xxhash64(*[F.col(c) for c in RESULT_COLUMNS])
-    return result.groupBy("start").agg(F.bit_xor(row_hash).alias("fingerprint"))
+
+def dictionary_fingerprint(tags: DataFrame) -> DataFrame:
+    """(fingerprint): XOR of the hashes of the distinct tag names."""
+    names = tags.select("tag_name").where(F.col("tag_name").isNotNull()).distinct()
+    return names.agg(F.coalesce(F.bit_xor(F.xxhash64("tag_name")), F.lit(0)).alias("fingerprint"))
+
+
+def touched_windows(tables: dict[str, DataFrame], seen: DataFrame, interval, start: date, end: date) -> DataFrame:
+    """(community, window) of the windows that rows from unseen files can change."""
+
+    def new_rows(name: str) -> DataFrame:
+        seen_files = seen.where(F.col("table") == name).select(F.col("file").alias("_file"))
+        return tables[name].join(seen_files, "_file", "left_anti")
+
+    changed_posts = new_rows("posts").select("community", F.col("id").alias("post_id")).distinct()
+    current = merge_post_versions(tables["posts"].select("community", "id", "last_activity_date", "parent_id",
+                                                         "creation_date"))
+    answers_of_changed = current.join(
+        changed_posts.withColumnRenamed("post_id", "parent_id"), ["community", "parent_id"], "left_semi"
+    ).select("community", F.col("id").alias("post_id"))
+    affected = changed_posts.unionByName(answers_of_changed).distinct()
+
+    days = [current.join(affected.withColumnRenamed("post_id", "id"), ["community", "id"], "left_semi")
+            .select("community", parse_day("creation_date").alias("d"))]
+    for name in POINTERS:
+        rows = tables[name]
+        days.append(new_rows(name).select("community", parse_day("creation_date").alias("d")))
+        days.append(rows.join(affected, ["community", "post_id"], "left_semi").select(
+            "community", parse_day("creation_date").alias("d")))
+    all_days = days[0]
+    for d in days[1:]:
+        all_days = all_days.unionByName(d)
+    in_range = all_days.where(F.col("d").between(F.lit(start), F.lit(end)))
+    return in_range.select("community", interval.window_index(F.col("d")).alias("window")).distinct()
 
 
 def refresh_popularity(
-    spark: SparkSession, dump, site: str, start: str, end: str, interval: str, store: str, day_rule: str = "all_kinds"
+    spark: SparkSession, root: str, site: str, start: str, end: str, interval: str, store: str,
+    day_rule: str = "all_kinds",
 ) -> DataFrame:
-    """Bring the stored results of one site up to date with ``dump``; returns the windows rewritten."""
+    """Bring the stored results of one site up to date with the staged tables under ``root``.
+
+    Returns (window) of the windows recomputed by this refresh.
+    """
     store = store.rstrip("/")
     checkpoint_dir(spark)
-    result = relative_popularity(dump, site, start, end, interval, day_rule).checkpoint()
-    fresh = window_fingerprints(result)
-    stored = read_parquet_if_present(spark, f"{store}/fingerprints")
-    if stored is None:
-        changed = fresh
-    else:
-        old = stored.select("start", F.col("fingerprint").alias("_old"))
-        changed = fresh.join(old, "start", "left").where(
-            F.col("_old").isNull() | (F.col("_old") != F.col("fingerprint"))
-        ).drop("_old")
-    changed = changed.checkpoint()
-    rows = result.join(changed.select("start"), "start", "left_semi")
-    (
-        rows.select(*RESULT_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("start").parquet(f"{store}/result")
+    start_d, end_d, iv = parse_date(start), parse_date(end), parse_interval(interval)
+    tables = _tables_with_files(spark, root, site)
+    files = _input_files(tables).checkpoint()
+    seen = read_parquet_if_present(spark, f"{store}/files.parquet")
+    fingerprint = dictionary_fingerprint(tables["tags"]).checkpoint()
+    old_fingerprint = read_parquet_if_present(spark, f"{store}/dictionary.parquet")
+    same_dictionary = (
+        old_fingerprint is not None
+        and fingerprint.join(old_fingerprint, "fingerprint", "left_semi").limit(1).count() == 1
     )
+    windows = None
+    if seen is not None and same_dictionary:
+        windows = touched_windows(tables, seen, iv, start_d, end_d).checkpoint()
+    dump = Dump({n: (lambda df=df: df.drop("_file")) for n, df in tables.items()})
+    result = network_relative_popularity(dump, start_d, end_d, iv, day_rule, windows=windows)
     (
-        changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("start").parquet(f"{store}/fingerprints")
+        result.select(*RESULT_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("start").parquet(f"{store}/result")
     )
-    return changed.select("start")
+    files.write.mode("overwrite").parquet(f"{store}/files.parquet")
+    fingerprint.write.mode("overwrite").parquet(f"{store}/dictionary.parquet")
+    if windows is None:
+        return result.select("window").distinct()
+    return windows.select("window")
 
 
 def read_stored_popularity(spark: SparkSession, store: str) -> DataFrame:

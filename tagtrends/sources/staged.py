@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from tagtrends.schemas import STAGED
 
 
-def read_staged_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read staged table ``name`` under ``root`` with its declared columns and types."""
+def read_staged_table(spark: SparkSession, root: str, name: str, with_file: bool = False) -> DataFrame:
+    """Read staged table ``name`` under ``root`` with its declared columns and types.
+
+    With ``with_file`` a ``_file`` column names the Parquet file each row came from.
+    """
     schema = STAGED[name]
     path = f"{root.rstrip('/')}/{name}.parquet"
     df = spark.read.parquet(path)
@@ -25,10 +28,11 @@ def read_staged_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if missing:
         raise ValueError(f"staged table '{name}' at {path} lacks declared column(s): {', '.join(missing)}")
     actual = {f.name: f.dataType for f in df.schema.fields}
-    return df.select(
-        [F.col(f.name) if actual[f.name] == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
-         for f in schema.fields]
-    )
+    cols = [F.col(f.name) if actual[f.name] == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
+            for f in schema.fields]
+    if with_file:
+        cols.append(F.col("_metadata.file_path").alias("_file"))
+    return df.select(cols)
 
 
 class Dump:
