@@ -6,14 +6,8 @@ State kept under ``<store>``:
 * ``files.parquet`` — the input files already reflected in the result, per table;
 * ``dictionary.parquet`` — a fingerprint of the site's dictionary.
 
-A refresh finds the rows of files not seen before and derives the windows they touch:
-
-* the window of each new comment, vote, history row or link;
-* for each post with a new row (a new post or a new version, whose tags may differ): the windows
-  of the post itself, of its answers, and of every comment, vote, history row and link on the post
-  or on those answers, since all of them take their tags from it.
-
-Only those windows are recomputed (activity is filtered to their days before the tag lookup join)
+A refresh finds the rows of files not seen before and the windows holding the days they can
+change (see :mod:`tagtrends.operators.changes`). Only those windows are recomputed (activity is filtered to their days before the tag lookup join)
 and rewritten with dynamic partition overwrite; a changed dictionary recomputes every window. The
 file list and dictionary fingerprint are written after the results, so a refresh stopped midway
 sees the same new files again and ends equal to a full run.
@@ -26,15 +20,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrends.functions import parse_day
 from tagtrends.operators.popularity import RESULT_COLUMNS, network_relative_popularity
-from tagtrends.operators.posts import merge_post_versions
+from tagtrends.operators.changes import affected_days
 from tagtrends.operators.windows import parse_date, parse_interval
 from tagtrends.session import checkpoint_dir, read_parquet_if_present
 from tagtrends.sources.staged import Dump, read_staged_table
 
 TABLES = ("posts", "comments", "votes", "post_history", "post_links", "tags")
-POINTERS = ("comments", "votes", "post_history", "post_links")
 
 
 def _tables_with_files(spark: SparkSession, root: str, site: str) -> dict[str, DataFrame]:
@@ -69,26 +61,11 @@ def touched_windows(tables: dict[str, DataFrame], seen: DataFrame, interval, sta
         seen_files = seen.where(F.col("table") == name).select(F.col("file").alias("_file"))
         return tables[name].join(seen_files, "_file", "left_anti")
 
-    changed_posts = new_rows("posts").select("community", F.col("id").alias("post_id")).distinct()
-    current = merge_post_versions(tables["posts"].select("community", "id", "last_activity_date", "parent_id",
-                                                         "creation_date"))
-    answers_of_changed = current.join(
-        changed_posts.withColumnRenamed("post_id", "parent_id"), ["community", "parent_id"], "left_semi"
-    ).select("community", F.col("id").alias("post_id"))
-    affected = changed_posts.unionByName(answers_of_changed).distinct()
-
-    days = [current.join(affected.withColumnRenamed("post_id", "id"), ["community", "id"], "left_semi")
-            .select("community", parse_day("creation_date").alias("d"))]
-    for name in POINTERS:
-        rows = tables[name]
-        days.append(new_rows(name).select("community", parse_day("creation_date").alias("d")))
-        days.append(rows.join(affected, ["community", "post_id"], "left_semi").select(
-            "community", parse_day("creation_date").alias("d")))
-    all_days = days[0]
-    for d in days[1:]:
-        all_days = all_days.unionByName(d)
-    in_range = all_days.where(F.col("d").between(F.lit(start), F.lit(end)))
-    return in_range.select("community", interval.window_index(F.col("d")).alias("window")).distinct()
+    stored = Dump({n: (lambda df=df: df) for n, df in tables.items()})
+    new = Dump({n: (lambda n=n: new_rows(n)) for n in tables})
+    days = affected_days(stored, new)
+    in_range = days.where(F.col("creation_date").between(F.lit(start), F.lit(end)))
+    return in_range.select("community", interval.window_index(F.col("creation_date")).alias("window")).distinct()
 
 
 def refresh_popularity(

@@ -6,13 +6,15 @@ idempotent steps:
 
 1. its rows are stored under ``<state>/rows/table=<t>/batch=<id>`` with dynamic partition
    overwrite, so replaying a batch after a failure rewrites the same partition;
-2. the sites the batch touches are found (a join, never a driver-side list);
-3. those sites' results are recomputed from all stored rows and replace their partitions of
-   the output table, again with dynamic partition overwrite.
-
-Recomputing a touched site from its stored rows is what lets a newer post version move all of
-that post's activity to its new tags, and a late row update its own day and window. Progress is
-kept in the query's checkpoint, so a restart resumes after the last committed batch.
+2. the days the batch can change are derived (:mod:`tagtrends.operators.changes`): the days of
+   its new rows, and every day with activity on a post that got a new version (or on that
+   post's answers), since a new version may move all of that activity to other tags;
+3. the output partitions holding those days are recomputed from all stored rows and replaced,
+   again with dynamic partition overwrite.
+
+So a late row updates its own day and window, and a newer post version re-attributes every
+activity on the post. Progress is kept in the query's checkpoint, so a restart resumes after the
+last committed batch; a replayed batch recomputes the same partitions to the same rows.
 """
 
 from __future__ import annotations
@@ -93,36 +95,52 @@ def store_batch(batch: DataFrame, batch_id: int, rows_path: str) -> None:
     )
 
 
-def replace_sites(result: DataFrame, output_path: str) -> None:
-    """Write ``result`` (keyed by community) replacing only the partitions of its sites."""
+def replace_partitions(result: DataFrame, output_path: str, partition_columns: list[str]) -> None:
+    """Write ``result`` replacing only the output partitions it holds rows for, one file each."""
     (
-        result.write.mode("overwrite")
+        result.repartition(*[F.col(c) for c in partition_columns])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("community")
+        .partitionBy(*partition_columns)
         .parquet(output_path)
     )
 
 
-def start_site_refresh(
+def new_rows_dump(batch: DataFrame) -> Dump:
+    """The micro-batch's rows as a dump of the five activity tables."""
+    return Dump({t: (lambda t=t: batch.where(F.col("table") == t).select(*STREAM_COLUMNS[t])) for t in ACTIVITY_TABLES})
+
+
+def start_partial_refresh(
     spark: SparkSession,
     sources: dict[str, str],
     state_root: str,
     output_path: str,
-    compute: Callable[[Dump], DataFrame],
+    compute: Callable[[Dump, Dump], DataFrame],
+    partition_columns: list[str],
     tags: DataFrame,
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start a stream that keeps ``compute(dump)`` (rows keyed by community) current per site."""
+    """Start a stream that keeps ``output_path`` current.
+
+    ``compute(stored, new)`` returns the rows of every output partition the new rows can change,
+    computed from all stored rows; those partitions are replaced.
+    """
     rows_path = f"{state_root.rstrip('/')}/rows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store_batch(batch, batch_id, rows_path)
-        touched = batch.select("community").distinct()
-        dump = stored_dump(spark, rows_path, tags, touched)
-        replace_sites(compute(dump), output_path)
-
-    writer = activity_stream(spark, sources, max_files_per_trigger).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+        batch = batch.persist()
+        try:
+            store_batch(batch, batch_id, rows_path)
+            stored = stored_dump(spark, rows_path, tags)
+            replace_partitions(compute(stored, new_rows_dump(batch)), output_path, partition_columns)
+        finally:
+            batch.unpersist()
+
+    writer = activity_stream(spark, sources, max_files_per_trigger).writeStream.foreachBatch(handle).option(
+        "checkpointLocation", checkpoint
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -6,48 +6,99 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tagtrends.functions import DAY_COUNT_COLUMNS
 from tagtrends.operators.activity import tagged_day_counts
-from tagtrends.operators.popularity import daily_counts_from_tagged, network_relative_popularity
+from tagtrends.operators.changes import affected_days
+from tagtrends.operators.popularity import RESULT_COLUMNS, daily_counts_from_tagged, network_relative_popularity
+from tagtrends.operators.windows import parse_date, parse_interval, range_window_indexes
 from tagtrends.operators.posts import current_post_tags, merge_post_versions
 from tagtrends.schemas import STAGED
 from tagtrends.session import checkpoint_dir, read_parquet_if_present
 from tagtrends.sources.staged import Dump
-from tagtrends.streaming.activity_stream import start_site_refresh
+from tagtrends.streaming.activity_stream import start_partial_refresh
 
 
-def daily_tag_counts(dump: Dump) -> DataFrame:
-    """All-time daily counts per (community, creation_date, tag), 0 for absent kinds."""
+def daily_tag_counts(dump: Dump, days: DataFrame | None = None) -> DataFrame:
+    """Daily counts per (community, creation_date, tag), 0 for absent kinds, over all days or ``days``."""
     lookup = current_post_tags(dump.posts)
-    tagged = tagged_day_counts(lookup, dump.comments, dump.votes, dump.post_history, dump.post_links)
+    tagged = tagged_day_counts(lookup, dump.comments, dump.votes, dump.post_history, dump.post_links, days=days)
     return daily_counts_from_tagged(tagged, "any_kind")
 
 
+def _month(day: F.Column) -> F.Column:
+    return F.date_format(day, "yyyy-MM")
+
+
+def daily_counts_of_changed_months(stored: Dump, new: Dump) -> DataFrame:
+    """Daily counts of every (site, month) holding a day the new rows can change, plus one
+    placeholder row per such month (null tag), so a month whose activity all moved away is
+    still replaced. :func:`read_daily_tag_counts` drops the placeholders."""
+    months = affected_days(stored, new).select("community", F.trunc("creation_date", "month").alias("_m")).distinct()
+    days = months.select("community", F.explode(F.sequence("_m", F.last_day("_m"))).alias("creation_date"))
+    counts = daily_tag_counts(stored, days).withColumn("month", _month(F.col("creation_date")))
+    placeholders = months.select(
+        "community",
+        F.col("_m").alias("creation_date"),
+        F.lit(None).cast("string").alias("tag"),
+        *[F.lit(0).cast("bigint").alias(c) for c in DAY_COUNT_COLUMNS],
+        _month(F.col("_m")).alias("month"),
+    )
+    return counts.unionByName(placeholders)
+
+
 def start_daily_tag_counts(
     spark: SparkSession, sources: dict[str, str], state_root: str, output_path: str, checkpoint: str,
     available_now: bool = True, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep ``output_path`` (partitioned by community) equal to the daily counts of all rows so far."""
+    """Keep ``output_path`` (partitioned by community and month) equal to the daily counts of all
+    rows so far; each micro-batch rewrites only the months it can change."""
     empty_tags = spark.createDataFrame([], STAGED["tags"])
-    return start_site_refresh(
-        spark, sources, state_root, output_path, daily_tag_counts, empty_tags, checkpoint, available_now,
-        max_files_per_trigger,
+    return start_partial_refresh(
+        spark, sources, state_root, output_path, daily_counts_of_changed_months, ["community", "month"],
+        empty_tags, checkpoint, available_now, max_files_per_trigger,
     )
 
 
+def read_daily_tag_counts(spark: SparkSession, output_path: str) -> DataFrame:
+    """The streamed daily counts: (community, creation_date, tag, six counts)."""
+    df = spark.read.parquet(output_path).where(F.col("tag").isNotNull())
+    return df.select("community", "creation_date", "tag", *DAY_COUNT_COLUMNS)
+
+
 def start_relative_popularity(
     spark: SparkSession, sources: dict[str, str], tags: DataFrame, state_root: str, output_path: str,
     checkpoint: str, start: str, end: str, interval: str, available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep ``output_path`` equal to the popularity of every site touched so far; every window of
-    a touched site is rewritten, so windows changed by late rows are never stale."""
+    """Keep ``output_path`` (partitioned by community and window start) equal to the popularity of
+    every site seen so far. A micro-batch rewrites the windows holding days it can change, late
+    rows included; a site's first batch writes all of its windows."""
+    start_d, end_d, iv = parse_date(start), parse_date(end), parse_interval(interval)
+
+    def compute(stored: Dump, new: Dump) -> DataFrame:
+        days = affected_days(stored, new).where(F.col("creation_date").between(F.lit(start_d), F.lit(end_d)))
+        windows = days.select("community", iv.window_index(F.col("creation_date")).alias("window"))
+        sites = new.posts.select("community")
+        for name in ("comments", "votes", "post_history", "post_links"):
+            sites = sites.unionByName(new.table(name).select("community"))
+        known = read_parquet_if_present(spark, output_path)
+        fresh = sites.distinct() if known is None else sites.distinct().join(
+            known.select("community").distinct(), "community", "left_anti"
+        )
+        every = fresh.select("community", F.explode(range_window_indexes(iv, start_d, end_d)).alias("window"))
+        chosen = windows.unionByName(every).distinct()
+        result = network_relative_popularity(stored, start_d, end_d, iv, windows=chosen)
+        return result.drop("window")
+
+    return start_partial_refresh(
+        spark, sources, state_root, output_path, compute, ["community", "start"], tags, checkpoint,
+        available_now, max_files_per_trigger,
+    )
 
-    def compute(dump: Dump) -> DataFrame:
-        return network_relative_popularity(dump, start, end, interval).drop("window")
 
-    return start_site_refresh(
-        spark, sources, state_root, output_path, compute, tags, checkpoint, available_now, max_files_per_trigger
-    )
+def read_relative_popularity(spark: SparkSession, output_path: str) -> DataFrame:
+    """The streamed popularity result: (community, RESULT_COLUMNS)."""
+    return spark.read.parquet(output_path).select("community", *RESULT_COLUMNS)
 
 
 BUCKETS = 64
