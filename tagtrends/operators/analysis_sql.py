@@ -486,3 +486,20 @@ DUMP_QUALITY_REPORT_SQL = "\nUNION ALL ".join(
         ("badges", "date", None),
     ]
 )
+
+TAG_CONCENTRATION_SQL = (
+    _popularity_ctes("any_kind", True)
+    + """,
+agg AS (
+  SELECT community, start, "end", count(*) FILTER (WHERE q_a_c_v_ph_pl__share > 0) AS active_tags,
+    sum(q_a_c_v_ph_pl__share * q_a_c_v_ph_pl__share) AS hhi
+  FROM result GROUP BY community, start, "end"
+),
+leaders AS (
+  SELECT community, start, tag AS top_tag, q_a_c_v_ph_pl__share AS top_share,
+    row_number() OVER (PARTITION BY community, start ORDER BY q_a_c_v_ph_pl__share DESC, tag ASC) AS r
+  FROM result WHERE q_a_c_v_ph_pl__share > 0
+)
+SELECT a.community, a.start, a."end", a.active_tags, a.hhi, l.top_tag, l.top_share
+FROM agg a LEFT JOIN leaders l ON l.community = a.community AND l.start = a.start AND l.r = 1"""
+)

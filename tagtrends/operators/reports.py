@@ -170,3 +170,29 @@ def rising_tags(change: DataFrame, k: int, keys: list[str] | None = None) -> Dat
     order = Window.partitionBy(*keys, "start").orderBy(F.col("change").desc(), F.col("tag").asc())
     ranked = change.where(F.col("change").isNotNull()).withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select(*keys, "start", "rank", "tag", "change")
+
+
+def tag_concentration(result: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Per window: how concentrated activity is on few tags.
+
+    ``result`` is a popularity result (with ``keys`` such as ``community``). Uses the all-kinds
+    level share: ``active_tags`` counts tags with a positive share, ``hhi`` is the sum of squared
+    shares (1 when one tag holds everything, near 0 when activity is spread thin; null for a window
+    without counted activity), and ``top_tag``/``top_share`` name the leading tag (ties by name).
+    """
+    keys = keys or []
+    share = F.col(SHARE_COLUMNS[-1])
+    per_window = result.groupBy(*keys, "start", "end").agg(
+        F.count_if(share > 0).alias("active_tags"),
+        F.sum(share * share).alias("hhi"),
+    )
+    order = Window.partitionBy(*keys, "start").orderBy(share.desc(), F.col("tag").asc())
+    leaders = (
+        result.where(share > 0)
+        .withColumn("_r", F.row_number().over(order))
+        .where(F.col("_r") == 1)
+        .select(*keys, "start", F.col("tag").alias("top_tag"), share.alias("top_share"))
+    )
+    return per_window.join(leaders, [*keys, "start"], "left").select(
+        *keys, "start", "end", "active_tags", "hhi", "top_tag", "top_share"
+    )

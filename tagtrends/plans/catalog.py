@@ -452,3 +452,13 @@ def tag_share_forecast(spark: SparkSession, root: str, cfg: ReportConfig = STAND
     from tagtrends.operators.forecast import tag_share_forecast as forecast
 
     return forecast(popularity_report(spark, root, cfg), parse_interval(cfg.interval).days, horizon=3, history=8)
+
+
+def tag_concentration(spark: SparkSession, root: str, cfg: ReportConfig = STANDARD) -> DataFrame:
+    """Per site and window: tags with activity, Herfindahl index of tag shares, and the leading tag.
+
+    Shares follow the any-kind day rule, so every active day counts.
+    """
+    iv = parse_interval(cfg.interval)
+    result = network_relative_popularity(open_dump(spark, root), cfg.start, cfg.end, iv, "any_kind")
+    return reports.tag_concentration(result, ["community"])

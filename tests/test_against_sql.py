@@ -71,6 +71,7 @@ CASES = {
     "tag_first_seen": (C.tag_first_seen, A.TAG_FIRST_SEEN_SQL),
     "tag_cooccurrence": (C.tag_cooccurrence, A.TAG_COOCCURRENCE_SQL),
     "dump_quality_report": (C.dump_quality_report, A.DUMP_QUALITY_REPORT_SQL),
+    "tag_concentration": (C.tag_concentration, A.TAG_CONCENTRATION_SQL),
     "unknown_tags": (C.unknown_tags, A.UNKNOWN_TAGS_SQL),
     "tag_count_audit": (C.tag_count_audit, A.TAG_COUNT_AUDIT_SQL),
     "orphan_activity": (C.orphan_activity, A.ORPHAN_ACTIVITY_SQL),
