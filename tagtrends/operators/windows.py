@@ -99,9 +99,17 @@ def range_days(start: date, end: date) -> Column:
 
 
 def range_window_indexes(interval: Interval, start: date, end: date) -> Column:
-    """Distinct indexes of the windows holding at least one day of [start, end]."""
+    """Distinct indexes of the windows holding at least one day of [start, end].
+
+    Whole-day windows are contiguous, so this is a plain integer sequence; shorter windows may
+    hold no midnight, so their indexes are taken from the days of the range.
+    """
     if start > end:
         return F.array().cast("array<bigint>")
+    if interval.whole_days:
+        first = (start - date(1970, 1, 1)).days // interval.days
+        last = (end - date(1970, 1, 1)).days // interval.days
+        return F.sequence(F.lit(first).cast("bigint"), F.lit(last).cast("bigint"))
     return F.array_distinct(F.transform(range_days(start, end), lambda d: interval.window_index(d)))
 
 
