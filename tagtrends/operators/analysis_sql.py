@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the loaders, reports and tag analyses.
+"""Expected-result SQL (DuckDB dialect) for the loaders, reports and tag analyses.
 
 Self-contained statements over the staged tables registered as views under their own names;
 placeholders as in :mod:`tagtrends.operators.popularity_sql`. They state each result directly

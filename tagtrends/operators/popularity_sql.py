@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the lookup, activity and popularity operators.
+"""Expected-result SQL (DuckDB dialect) for the lookup, activity and popularity operators.
 
 Each constant is one self-contained statement over the staged tables registered as views under
 their own names. Templates carry ``{site}``, ``{start}``, ``{end}``, ``{days}`` placeholders for

@@ -19,8 +19,8 @@ def merge_post_versions(posts: DataFrame, columns: list[str] | None = None) -> D
 
     Plan: one aggregation keyed on (community, id) whose buffer is the max of a struct led by
     ``last_activity_date``; Spark combines map-side before the shuffle, so copies and versions
-    of a post cost one shuffled row per input partition. Ties on the time are copies by
-    contract, and the struct order makes the pick deterministic even if they were not.
+    of a post cost one shuffled row per input partition. Ties on the time are copies in
+    staged dumps, and the struct order makes the pick deterministic even if they were not.
     """
     keep = list(columns) if columns is not None else list(posts.columns)
     rest = [c for c in keep if c not in (*_KEY, "last_activity_date")]

@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Every query with expected-result SQL gives the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 

@@ -5,10 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
-from pyspark.sql import functions as F
-
-from tagtrends.operators.popularity import RESULT_COLUMNS
-from tagtrends.operators.reports import popularity_report, tag_ranking
+from tagtrends.operators.reports import popularity_report
 from tagtrends.plans.popularity_job import run
 from tagtrends.sinks import write_popularity
 from tagtrends.sources.results import read_results

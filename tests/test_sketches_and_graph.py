@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tagtrends.operators import graph, sketches, users
 from tagtrends.operators.tag_stats import first_answer_latency
-from tagtrends.operators.posts import current_tagged_posts
 from tagtrends.sources import open_dump
 from tests.conftest import data_dir
 
