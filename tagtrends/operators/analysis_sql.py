@@ -503,3 +503,36 @@ leaders AS (
 SELECT a.community, a.start, a."end", a.active_tags, a.hhi, l.top_tag, l.top_share
 FROM agg a LEFT JOIN leaders l ON l.community = a.community AND l.start = a.start AND l.r = 1"""
 )
+
+_ROW_TEXT = r"regexp_replace(regexp_replace(line, '^\x{FEFF}?\s*', ''), '\r$', '')"
+
+STAGE_DUMPS_SQL = f"""WITH row_lines AS (
+  SELECT community, file_name, {_ROW_TEXT} AS t FROM dump_lines
+),
+checked AS (
+  SELECT community, file_name,
+    regexp_full_match(t, '<row(\\s+[^\\s=/>"]+="[^"]*")*\\s*/>')
+    AND NOT contains(regexp_replace(t, '&(amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);', '', 'g'), '&')
+    AND len(list_distinct(regexp_extract_all(t, '([^\\s=/>"]+)="[^"]*"', 1)))
+        = len(regexp_extract_all(t, '([^\\s=/>"]+)="[^"]*"', 1)) AS ok
+  FROM row_lines WHERE starts_with(t, '<row')
+)
+SELECT community, file_name, count(*) FILTER (WHERE ok) AS rows_loaded, count(*) FILTER (WHERE NOT ok) AS rows_quarantined
+FROM checked GROUP BY community, file_name"""
+
+LINKED_POST_CLUSTERS_SQL = f"""WITH RECURSIVE {CURRENT_POSTS_CTE},
+edges AS (
+  SELECT DISTINCT l.community, l.post_id AS a, l.related_post_id AS b FROM post_links l
+  WHERE l.link_type_id = 3 AND l.post_id <> l.related_post_id
+    AND EXISTS (SELECT 1 FROM current_posts p WHERE p.community = l.community AND p.id = l.post_id)
+    AND EXISTS (SELECT 1 FROM current_posts p WHERE p.community = l.community AND p.id = l.related_post_id)
+),
+both_ways AS (SELECT community, a, b FROM edges UNION SELECT community, b, a FROM edges),
+reach(community, node, other) AS (
+  SELECT community, a, b FROM both_ways
+  UNION
+  SELECT r.community, r.node, w.b FROM reach r JOIN both_ways w ON w.community = r.community AND w.a = r.other
+),
+labels AS (SELECT community, node, least(node, min(other)) AS cluster_id FROM reach GROUP BY community, node)
+SELECT community, node AS post_id, cluster_id, count(*) OVER (PARTITION BY community, cluster_id) AS cluster_size
+FROM labels"""

@@ -92,10 +92,20 @@ FROM tag_activity GROUP BY community, creation_date, tag
 {_ALL_KINDS}"""
 
 
-def _popularity_ctes(day_rule: str, multi_site: bool) -> str:
-    """CTEs up to per-window counts with totals, as text with format placeholders."""
+def _popularity_ctes(day_rule: str, multi_site: bool, window_hours: int | None = None) -> str:
+    """CTEs up to per-window counts with totals, as text with format placeholders.
+
+    With ``window_hours`` the windows are that many hours long (epoch-aligned), a day belongs to
+    the window holding its midnight, and ``start``/``end`` are the days of the window's bounds.
+    """
     having = _ALL_KINDS if day_rule == "all_kinds" else ""
     site_filter = "" if multi_site else "AND community = '{site}'"
+    if window_hours is None:
+        window_of = "CAST(floor((d - DATE '1970-01-01') / {days}) AS BIGINT)"
+        day_of_bound = "CAST(DATE '1970-01-01' + CAST({{days}} * {b} AS INTEGER) AS DATE)"
+    else:
+        window_of = f"CAST(floor((d - DATE '1970-01-01') * 24 / {window_hours}) AS BIGINT)"
+        day_of_bound = f"CAST(DATE '1970-01-01' + CAST(floor({{b}} * {window_hours} / 24) AS INTEGER) AS DATE)"
     return f"""{_BASE},
 daily AS (
   SELECT community, creation_date, tag,
@@ -108,12 +118,14 @@ daily AS (
 dict AS (SELECT DISTINCT community, tag_name AS tag FROM tags WHERE tag_name IS NOT NULL {site_filter}),
 days AS (SELECT CAST(unnest(generate_series(DATE '{{start}}', DATE '{{end}}', INTERVAL 1 DAY)) AS DATE) AS d),
 windows AS (
-  SELECT DISTINCT CAST(DATE '1970-01-01' + CAST({{days}} * floor((d - DATE '1970-01-01') / {{days}}) AS INTEGER) AS DATE) AS start
-  FROM days
+  SELECT DISTINCT {window_of} AS w FROM days
+),
+grid AS (
+  SELECT community, tag, w, {day_of_bound.format(b="w")} AS start, {day_of_bound.format(b="(w + 1)")} AS "end"
+  FROM dict CROSS JOIN windows
 ),
-grid AS (SELECT community, tag, start, CAST(start + CAST({{days}} AS INTEGER) AS DATE) AS "end" FROM dict CROSS JOIN windows),
 counts AS (
-  SELECT g.community, g.tag, g.start, g."end",
+  SELECT g.community, g.tag, g.w, g.start, g."end",
     CAST(sum(q__entries_count_for_day_and_tag) AS BIGINT) AS q__entries_count_for_aggregation_interval_and_tag,
     CAST(sum(a__entries_count_for_day_and_tag) AS BIGINT) AS a__entries_count_for_aggregation_interval_and_tag,
     CAST(sum(c__entries_count_for_day_and_tag) AS BIGINT) AS c__entries_count_for_aggregation_interval_and_tag,
@@ -121,8 +133,8 @@ counts AS (
     CAST(sum(ph__entries_count_for_day_and_tag) AS BIGINT) AS ph__entries_count_for_aggregation_interval_and_tag,
     CAST(sum(pl__entries_count_for_day_and_tag) AS BIGINT) AS pl__entries_count_for_aggregation_interval_and_tag
   FROM grid g LEFT JOIN daily d
-    ON d.community = g.community AND d.tag = g.tag AND d.creation_date >= g.start AND d.creation_date < g."end"
-  GROUP BY g.community, g.tag, g.start, g."end"
+    ON d.community = g.community AND d.tag = g.tag AND {window_of.replace("(d -", "(d.creation_date -")} = g.w
+  GROUP BY g.community, g.tag, g.w, g.start, g."end"
 ),
 levels AS (
   SELECT *,
@@ -135,17 +147,17 @@ levels AS (
   FROM counts
 ),
 totals AS (
-  SELECT community, start,
+  SELECT community, w,
     CAST(sum(lv_q) AS BIGINT) AS q__entries_count_for_aggregation_interval,
     CAST(sum(lv_q_a) AS BIGINT) AS q_a__entries_count_for_aggregation_interval,
     CAST(sum(lv_q_a_c) AS BIGINT) AS q_a_c__entries_count_for_aggregation_interval,
     CAST(sum(lv_q_a_c_v) AS BIGINT) AS q_a_c_v__entries_count_for_aggregation_interval,
     CAST(sum(lv_q_a_c_v_ph) AS BIGINT) AS q_a_c_v_ph__entries_count_for_aggregation_interval,
     CAST(sum(lv_q_a_c_v_ph_pl) AS BIGINT) AS q_a_c_v_ph_pl__entries_count_for_aggregation_interval
-  FROM levels GROUP BY community, start
+  FROM levels GROUP BY community, w
 ),
 result AS (
-  SELECT l.community, l.tag, l.start, l."end",
+  SELECT l.community, l.w, l.tag, l.start, l."end",
     l.q__entries_count_for_aggregation_interval_and_tag, l.a__entries_count_for_aggregation_interval_and_tag,
     l.c__entries_count_for_aggregation_interval_and_tag, l.v__entries_count_for_aggregation_interval_and_tag,
     l.ph__entries_count_for_aggregation_interval_and_tag, l.pl__entries_count_for_aggregation_interval_and_tag,
@@ -158,7 +170,7 @@ result AS (
     l.lv_q_a_c_v / NULLIF(t.q_a_c_v__entries_count_for_aggregation_interval, 0) AS q_a_c_v__share,
     l.lv_q_a_c_v_ph / NULLIF(t.q_a_c_v_ph__entries_count_for_aggregation_interval, 0) AS q_a_c_v_ph__share,
     l.lv_q_a_c_v_ph_pl / NULLIF(t.q_a_c_v_ph_pl__entries_count_for_aggregation_interval, 0) AS q_a_c_v_ph_pl__share
-  FROM levels l JOIN totals t ON l.community = t.community AND l.start = t.start
+  FROM levels l JOIN totals t ON l.community = t.community AND l.w = t.w
 )"""
 
 
@@ -203,7 +215,8 @@ FROM counts"""
 INTERVAL_TOTALS_SQL = (
     _popularity_ctes("all_kinds", False)
     + """
-SELECT start, CAST(start + CAST({days} AS INTEGER) AS DATE) AS "end", q__entries_count_for_aggregation_interval,
+SELECT CAST(DATE '1970-01-01' + CAST({days} * w AS INTEGER) AS DATE) AS start,
+  CAST(DATE '1970-01-01' + CAST({days} * (w + 1) AS INTEGER) AS DATE) AS "end", q__entries_count_for_aggregation_interval,
   q_a__entries_count_for_aggregation_interval, q_a_c__entries_count_for_aggregation_interval,
   q_a_c_v__entries_count_for_aggregation_interval, q_a_c_v_ph__entries_count_for_aggregation_interval,
   q_a_c_v_ph_pl__entries_count_for_aggregation_interval
@@ -224,3 +237,9 @@ SELECT community, creation_date, tag,
     {_DAILY_SUMS}
 FROM tag_activity GROUP BY community, creation_date, tag"""
 """All-time daily counts of every tag under the any-kind day rule (absent kinds count 0)."""
+
+
+RELATIVE_POPULARITY_36_HOURS_SQL = (
+    _popularity_ctes("all_kinds", False, window_hours=36) + f"\nSELECT w AS window, {_RESULT_COLS} FROM result"
+)
+"""One site's popularity in 36-hour windows, keyed by the window index from the epoch."""

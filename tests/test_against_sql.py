@@ -72,6 +72,8 @@ CASES = {
     "tag_cooccurrence": (C.tag_cooccurrence, A.TAG_COOCCURRENCE_SQL),
     "dump_quality_report": (C.dump_quality_report, A.DUMP_QUALITY_REPORT_SQL),
     "tag_concentration": (C.tag_concentration, A.TAG_CONCENTRATION_SQL),
+    "linked_post_clusters": (C.linked_post_clusters, A.LINKED_POST_CLUSTERS_SQL),
+
     "unknown_tags": (C.unknown_tags, A.UNKNOWN_TAGS_SQL),
     "tag_count_audit": (C.tag_count_audit, A.TAG_COUNT_AUDIT_SQL),
     "orphan_activity": (C.orphan_activity, A.ORPHAN_ACTIVITY_SQL),
@@ -112,3 +114,16 @@ def test_matches_sql_on_odd_rows(spark, name):
     for n in names:
         query, template = CASES[n]
         assert_same_rows(query(spark, odd_dir()), odd_dir(), _sql(n, template))
+
+
+def test_36_hour_windows_match_sql(spark):
+    from tagtrends.operators.popularity import network_relative_popularity
+    from tagtrends.sources import open_dump
+
+    root = data_dir("sf0.01")
+    start, end = "2021-01-01", "2021-04-30"
+    df = network_relative_popularity(
+        open_dump(spark, root).for_site(CFG.site), start, end, "36 hours", "any_kind", whole_days_only=False
+    ).drop("community")
+    sql = P.fill(P._popularity_ctes("any_kind", False, window_hours=36), site=CFG.site, start=start, end=end, days=56)
+    assert_same_rows(df, root, sql + f"\nSELECT w AS window, {P._RESULT_COLS} FROM result")
