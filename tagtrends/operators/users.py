@@ -78,28 +78,41 @@ def writing_events(posts: DataFrame, comments: DataFrame) -> DataFrame:
 def user_sessions(posts: DataFrame, comments: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions of each user's writing: maximal runs of events at most ``gap_minutes`` apart.
 
-    Two levels keep a prolific user from landing in one task: events are first sessionised
-    within (site, user, day), a partition bounded by one day of one user's writing; the day
-    sessions are then stitched across midnights with a window over session summaries.
+    Two levels keep a prolific user from landing in one task. Events are first sessionised
+    within (site, user, day), a partition bounded by one day of one user's writing. Only a day's
+    first and last session can continue into a neighbouring day, so the stitching window sees at
+    most two rows per user and active day, bounded by days rather than by events; the sessions in
+    between are final as they are.
     """
     gap = F.lit(gap_minutes * 60_000_000)
     events = writing_events(posts, comments).withColumn("_day", F.col("t").cast("date"))
     in_day = Window.partitionBy("community", "user_id", "_day").orderBy("t")
     marked = events.withColumn("_prev", F.lag("t").over(in_day)).withColumn(
-        "_new", F.when(F.col("_prev").isNull() | (F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("t")) > gap), 1).otherwise(0)
+        "_new",
+        F.when(F.col("_prev").isNull() | (F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("t")) > gap), 1)
+        .otherwise(0),
     )
     numbered = marked.withColumn("_sid", F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
     day_sessions = numbered.groupBy("community", "user_id", "_day", "_sid").agg(
         F.min("t").alias("s"), F.max("t").alias("e"), F.count(F.lit(1)).alias("n")
     )
+    per_day = Window.partitionBy("community", "user_id", "_day")
+    edged = day_sessions.withColumn("_edge", (F.col("_sid") == 1) | (F.col("_sid") == F.max("_sid").over(per_day)))
+    inner = edged.where(~F.col("_edge")).select("community", "user_id", F.col("s").alias("_start"),
+                                                F.col("e").alias("_end"), F.col("n").cast("bigint").alias("events"))
+
     by_user = Window.partitionBy("community", "user_id").orderBy("s")
-    stitched = day_sessions.withColumn("_prev_end", F.lag("e").over(by_user)).withColumn(
-        "_new", F.when(F.col("_prev_end").isNull() | (F.timestamp_diff("MICROSECOND", F.col("_prev_end"), F.col("s")) > gap), 1).otherwise(0)
+    edges = edged.where(F.col("_edge"))
+    stitched = edges.withColumn("_prev_end", F.lag("e").over(by_user)).withColumn(
+        "_new",
+        F.when(F.col("_prev_end").isNull() | (F.timestamp_diff("MICROSECOND", F.col("_prev_end"), F.col("s")) > gap), 1)
+        .otherwise(0),
     )
     grouped = stitched.withColumn("_gid", F.sum("_new").over(by_user.rowsBetween(Window.unboundedPreceding, 0)))
-    sessions = grouped.groupBy("community", "user_id", "_gid").agg(
+    joined = grouped.groupBy("community", "user_id", "_gid").agg(
         F.min("s").alias("_start"), F.max("e").alias("_end"), F.sum("n").cast("bigint").alias("events")
-    )
+    ).drop("_gid")
+    sessions = joined.unionByName(inner)
     return sessions.select(
         "community",
         "user_id",
