@@ -29,7 +29,7 @@ texts = st.one_of(
 )
 
 
-@settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(texts, min_size=50, max_size=80))
 def test_parse_tags_matches_rule(spark, batch):
     df = spark.createDataFrame([(t,) for t in batch], "t string")
