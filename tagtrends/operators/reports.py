@@ -74,8 +74,11 @@ def tag_ranking(tags: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Dictionary rows ranked by stored ``count`` descending, ties by name; exact copies once."""
     keys = keys or []
     distinct = tags.select(*keys, "id", "tag_name", "count", "excerpt_post_id", "wiki_post_id").distinct()
-    order = Window.partitionBy(*keys).orderBy(F.col("count").desc(), F.col("tag_name").asc())
-    ranked = distinct.withColumn("position", F.row_number().over(order).cast("bigint"))
+    # Rows are numbered per stored count (descending) plus offsets of the larger counts, so no
+    # single task has to order a whole dictionary.
+    descending = F.coalesce(F.try_subtract(F.lit(0).cast("bigint"), F.col("count")), F.lit(2**63 - 1))
+    by_count = distinct.withColumn("_desc", descending)
+    ranked = number_rows(by_count, "_desc", [F.col("tag_name").asc()], keys)
     return ranked.select(*keys, "position", "id", "tag_name", "count", "excerpt_post_id", "wiki_post_id")
 
 

@@ -82,3 +82,11 @@ def test_rising_tags_ranks_largest_change(spark):
         ranks = sorted((r.rank, -r.change, r.tag) for r in top if r.start == start)
         assert [x[0] for x in ranks] == [1, 2]
         assert ranks == sorted(ranks, key=lambda x: (x[1], x[2]))
+
+
+def test_ranking_puts_missing_counts_last(spark):
+    tags = spark.createDataFrame(
+        [(1, "a", None, None, None), (2, "b", 3, None, None), (3, "c", 3, None, None), (4, "d", 7, None, None)],
+        "id long, tag_name string, count long, excerpt_post_id long, wiki_post_id long",
+    )
+    assert [r.tag_name for r in tag_ranking(tags).orderBy("position").collect()] == ["d", "b", "c", "a"]
