@@ -32,7 +32,8 @@ def number_rows(df: DataFrame, group: str, order: list[Column], keys: list[str]
     """Add ``position`` from 1 in the order (group, *order) without a single-partition sort.
 
     ``keys`` are extra leading partition columns (e.g. ``community``) that restart the numbering.
-    The per-group offsets table has one row per group (a window of a report), so it is small.
+    The per-group offsets table has one row per group (a window of a report, a stored count of a
+    ranking); adaptive execution broadcasts it when its measured size is small.
     """
     keys = keys or []
     within = F.row_number().over(Window.partitionBy(*keys, group).orderBy(*order))
@@ -41,7 +42,7 @@ def number_rows(df: DataFrame, group: str, order: list[Column], keys: list[str]
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     return (
         df.withColumn("_within", within)
-        .join(F.broadcast(offsets), [*keys, group], "inner")
+        .join(offsets, [*keys, group], "inner")
         .withColumn("position", (F.col("_offset") + F.col("_within")).cast("bigint"))
         .drop("_offset", "_within")
     )
