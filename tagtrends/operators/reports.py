@@ -115,12 +115,12 @@ def all_share_series(report: DataFrame) -> DataFrame:
 
 def tag_count_series(report: DataFrame, tag: DataFrame) -> DataFrame:
     """(start, kind, count, cumulative_count) of the tag(s) in ``tag`` (a one-column frame)."""
-    return all_count_series(report.join(F.broadcast(tag.select("tag")), "tag", "left_semi")).drop("tag")
+    return all_count_series(report.join(tag.select("tag"), "tag", "left_semi")).drop("tag")
 
 
 def tag_share_series(report: DataFrame, tag: DataFrame) -> DataFrame:
     """(start, level, share) of the tag(s) in ``tag`` (a one-column frame)."""
-    return all_share_series(report.join(F.broadcast(tag.select("tag")), "tag", "left_semi")).drop("tag")
+    return all_share_series(report.join(tag.select("tag"), "tag", "left_semi")).drop("tag")
 
 
 def _top(top: DataFrame) -> DataFrame:
