@@ -1,10 +1,4 @@
-"""Clusters of questions joined by duplicate links: connected components by label propagation.
-
-Every post starts with its own id as label; each round, a post takes the smallest label among
-itself and its neighbours. Rounds repeat until no label changes (the fixed point), which takes
-about as many rounds as the widest cluster's diameter. Each round's labels are checkpointed to
-the session's checkpoint folder, so lineage stays short and a lost executor recomputes one round.
-"""
+"""Clusters of questions joined by duplicate links: connected components by alternating stars."""
 
 from __future__ import annotations
 
@@ -12,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrends.operators.posts import merge_post_versions
+from tagtrends.session import checkpoint_dir
 
 
 def duplicate_edges(posts: DataFrame, post_links: DataFrame) -> DataFrame:
@@ -31,37 +26,38 @@ def duplicate_edges(posts: DataFrame, post_links: DataFrame) -> DataFrame:
     return both.distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(community, node, label): the smallest node id of each node's component (edges both ways).
+def _toward_smallest(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node it touches (a large star), then each
+    node's smaller neighbours and itself to the smallest of them (a small star)."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+    small = large.join(lowest, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
+    return small.select("e.*").where("a > b").distinct()
+
 
-    Raises if the fixed point is not reached within ``max_rounds``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component): the smallest node of the component of every node in undirected links (a, b).
+
+    Nodes may be of any type that can be ordered. Large and small stars alternate until every
+    component is a star around its smallest node; the number of rounds grows with the logarithm of the
+    component's width. Each round is checkpointed, so a lost executor repeats one round at most.
     """
-    edges = edges.checkpoint()
-    labels = edges.select("community", F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("node", "src"), ["community", "src"], "inner").select(
-            "community", F.col("dst").alias("node"), "label"
-        )
-        updated = (
-            labels.unionByName(offered).groupBy("community", "node").agg(F.min("label").alias("label")).checkpoint()
-        )
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "_old"), ["community", "node"], "inner")
-            .where(F.col("label") < F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"label propagation did not converge in {max_rounds} rounds")
+    checkpoint_dir(edges.sparkSession)
+    state = lambda links: tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before, now = None, state(edges)
+    while now != before:
+        edges = _toward_smallest(edges).checkpoint()
+        before, now = now, state(edges)
+    stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())
 
 
 def linked_post_clusters(posts: DataFrame, post_links: DataFrame) -> DataFrame:
     """(community, post_id, cluster_id, cluster_size) for posts in duplicate clusters of two or more."""
-    labels = connected_components(duplicate_edges(posts, post_links))
-    sizes = labels.groupBy("community", "label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, ["community", "label"], "inner").select(
-        "community", F.col("node").alias("post_id"), F.col("label").alias("cluster_id"), "cluster_size"
-    )
+    posts_of_site = connected_components(duplicate_edges(posts, post_links).select(F.struct("community", F.col("src").alias("id")).alias("a"), F.struct("community", F.col("dst").alias("id")).alias("b")))
+    labels = posts_of_site.select("node.community", F.col("node.id").alias("post_id"), F.col("component.id").alias("cluster_id"))
+    sizes = labels.groupBy("community", "cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, ["community", "cluster_id"]).select("community", "post_id", "cluster_id", "cluster_size")
