@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tagtrends.llm import decontamination, language, mixing, quality, records, toxicity
+from tagtrends.llm import decontamination, language, mixing, nearduplicates, quality, records, toxicity
 from tagtrends.llm.tables import id_bucket, map_rows, saved, shared_folder, table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -85,3 +85,11 @@ def document_language(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document the mix of sources takes, with weights 5, 2 and 1 in turn."""
     return mixing.mix_report(table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their runs of four words; the first document of each group is kept."""
+    found = nearduplicates.near_duplicates(table(spark, root, "documents"), size=4)
+    return found.select(
+        F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"), F.col("id").eqNullSafe(F.col("component")).alias("kept")
+    )
