@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tagtrends.llm import decontamination, language, mixing, nearduplicates, quality, records, toxicity
+from tagtrends.llm import decontamination, language, mixing, nearduplicates, phrasededup, quality, records, suffixdedup, toxicity
 from tagtrends.llm.tables import id_bucket, map_rows, saved, shared_folder, table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -14,6 +14,22 @@ TOKENIZER = "byte_bpe_50k.json"
 END_OF_TEXT = 2
 
 
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that occur more than once."""
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return suffixdedup.remove_repeated_strings(table(spark, root, "documents"), 400).select(
+        F.col("id").alias("doc_id"), "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def recurring_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages of 35 words that occur more than once."""
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return phrasededup.remove_recurring_passages(table(spark, root, "documents"), 35).select(
+        F.col("id").alias("doc_id"), "n_words", length.alias("n_removed"), F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
+    )
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document that lie in 13-word windows of benchmark items, and the items found."""
     found = decontamination.find_benchmark_items(table(spark, root, "documents"), table(spark, root, "benchmark"))
