@@ -12,12 +12,14 @@ offset (8 bytes each), so that readers can visit records in any order. Masking r
 
 from __future__ import annotations
 
-import os
 import re
 import struct
+import sys
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -57,28 +59,33 @@ def read_record(stream) -> bytes | None:
     return body[:size]
 
 
-class Encoder:
-    """Token ids of whole texts; remembers up to ``memory`` pieces, since words repeat."""
+class Encoder(dict):
+    """Token ids of pieces of text, as bytes. Words repeat, so up to ``memory`` pieces are remembered."""
 
-    def __init__(self, tokenizer_file: str, end_id: int, memory: int = 400_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    def __init__(self, tokenizer_file: str, memory: int = 800_000):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.memory, self.known = Tokenizer.from_file(tokenizer_file), memory, {}
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.end = np.array([end_id], f"<u{self.width}").tobytes()
+        super().__init__()
+        self.tokenizer, self.memory = Tokenizer.from_file(tokenizer_file), memory
+        self.width, self.kind = (2, "H") if self.tokenizer.get_vocab_size() <= 1 << 16 else (4, "I")
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        pieces = [PIECE.findall(text or "") for text in texts]
-        new = list({piece for found in pieces for piece in found if piece not in self.known})
-        if len(self.known) + len(new) > self.memory:
-            self.known = {}
-            new = list({piece for found in pieces for piece in found})
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            for piece, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[piece] = np.array(encoded.ids, f"<u{self.width}").tobytes()
-        return [b"".join(map(self.known.__getitem__, found)) + self.end for found in pieces]
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= self.memory:
+            self.clear()
+        ids = self[piece] = self.bytes_of(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+        return ids
+
+    def bytes_of(self, ids: list[int]) -> bytes:
+        return np.array(ids, f"<u{self.width}").tobytes() if sys.byteorder == "big" else array(self.kind, ids).tobytes()
+
+    def encode(self, text: str | None) -> bytes:
+        return b"".join(map(self.__getitem__, PIECE.findall(text or "")))
+
+
+@cache
+def encoder_of(tokenizer_file: str) -> Encoder:
+    """One encoder per worker process, so that what it remembers serves all its tasks."""
+    return Encoder(tokenizer_file)
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -95,17 +102,18 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
         place = TaskContext.get().partitionId()
-        encoder, name, attempt = None, f"{base}/shard-{place:06d}", uuid.uuid4().hex
+        encoder, name, attempt = encoder_of(tokenizer_file), f"{base}/shard-{place:06d}", uuid.uuid4().hex
+        end = encoder.bytes_of([end_id])
         documents = tokens = offset = 0
         data = index = None
         for batch in batches:
             for at in range(0, batch.num_rows, 128):
                 part = batch.slice(at, 128)
                 if data is None:
-                    encoder = Encoder(tokenizer_file, end_id)
                     store.create_dir(base)
                     data, index = (store.open_output_stream(f"{name}.{attempt}.{kind}") for kind in ("records", "index"))
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
+                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    ids = encoder.encode(text) + end
                     key = struct.pack("<q", NO_ID if doc_id is None else doc_id)
                     record = frame(key + bytes([encoder.width]) + ids)
                     data.write(record)
