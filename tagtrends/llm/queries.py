@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tagtrends.llm import decontamination, language, mixing, nearduplicates, phrasededup, quality, records, suffixdedup, toxicity
+from tagtrends.llm import decontamination, language, mixing, nearduplicates, neighbours, phrasededup, quality, records, suffixdedup, toxicity
 from tagtrends.llm.tables import id_bucket, map_rows, saved, shared_folder, table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -109,3 +109,9 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"), F.col("id").eqNullSafe(F.col("component")).alias("kept")
     )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    found = neighbours.nearest_neighbours(table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
