@@ -70,8 +70,7 @@ def toxicity_chain(docs: DataFrame, labels: DataFrame) -> toxicity.Chain:
     The labels only say whether a document is toxic. An abusive word is one that several toxic documents
     and no clean one have; a toxic document with at least three of them counts as severe.
     """
-    known = labels.select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic")).dropna()
-    rows = saved(docs.select(F.col("doc_id").alias("id"), "text").join(known, "id"), "toxicity-labelled")
+    rows = toxicity.training_sample(docs, labels, ["toxic"])
     abusive = frozenset(toxicity.learn_terms(rows, "toxic"))
 
     def severity(ids, texts, toxic):

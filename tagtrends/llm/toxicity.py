@@ -7,13 +7,14 @@ training these come from models that did not see the row (out-of-fold), as they
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
 from tagtrends.llm.decontamination import words_of
-from tagtrends.llm.tables import map_rows
+from tagtrends.llm.tables import map_rows, saved
 
 #: Lengths in bytes of the word beginnings that serve as terms; 99 is the whole word.
 BEGINNINGS = (4, 5, 6, 99)
@@ -24,25 +25,38 @@ def terms_of(text: str | None) -> set[bytes]:
     return {word[:size] for size in BEGINNINGS for word in words if size == 99 or len(word) > size}
 
 
-def learn_terms(labelled: DataFrame, label: str, most: int = 400, least_docs: int = 3) -> list[bytes]:
-    """The ``most`` terms that set apart documents with ``label``, from their document counts in rows (text, labels).
+def training_sample(docs: DataFrame, labels: DataFrame, categories: list[str], most: int = 20_000, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(``id``, ``text``, categories) of about ``most`` labelled documents, chosen by a hash of the id; rows with a null label do not count."""
+    known = labels.select(F.col(id_column).alias("id"), *[F.col(c).cast("int").alias(c) for c in categories]).dropna()
+    share = min(1.0, most / max(1, known.count()))
+    known = saved(known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000), "toxicity-labels")
+    return saved(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(known, "id"), "toxicity-sample")
 
-    Terms are ordered by the gap between their shares in both groups, in standard errors.
+
+def _count_terms(among: frozenset[bytes] | None):
+    def run(texts):
+        tally = Counter(term for text in texts for term in (terms_of(text) if among is None else terms_of(text) & among))
+        return {"term": list(tally), "n": list(tally.values())}
+
+    return run
+
+
+def learn_terms(sample: DataFrame, label: str, most: int = 400, least_docs: int = 3) -> list[bytes]:
+    """The ``most`` terms that set apart documents with ``label``, from the documents of a sample that hold them.
+
+    Terms are ordered by the gap between their shares in both groups, in standard errors. Only terms
+    of at least ``least_docs`` labelled documents are counted in the others, so the sample bounds the list.
     """
-    def count(texts, labels):
-        tally: dict[bytes, list[int]] = {}
-        for text, positive in zip(texts, labels):
-            for term in terms_of(text):
-                tally.setdefault(term, [0, 0])[positive] += 1
-        return {"term": list(tally), "clean": [n[0] for n in tally.values()], "bad": [n[1] for n in tally.values()]}
-
-    totals = {row["y"]: row["count"] for row in labelled.groupBy(F.col(label).cast("int").alias("y")).count().collect()}
+    def counts(value: int, among: frozenset[bytes] | None = None) -> DataFrame:
+        rows = sample.where(F.col(label) == value).select("text")
+        return map_rows(rows, _count_terms(among), "term binary, n long", rows=2000).groupBy("term").agg(F.sum("n").alias("n"))
+
+    totals = {row["y"]: row["count"] for row in sample.groupBy(F.col(label).alias("y")).count().collect()}
     bad, clean = max(1, totals.get(1, 0)), max(1, totals.get(0, 0))
-    counted = map_rows(labelled.select("text", F.col(label).cast("int")), count, "term binary, clean long, bad long", rows=2000)
-    p, q = F.col("bad") / bad, F.col("clean") / clean
-    error = F.sqrt((F.col("bad") + F.col("clean") + 1) / (bad + clean) / bad)
-    best = counted.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("bad").alias("bad")).where(F.col("bad") >= least_docs)
-    return [bytes(row["term"]) for row in best.withColumn("gap", (p - q) / error).where("gap > 3").orderBy(F.desc("gap"), "term").limit(most).collect()]
+    often = {bytes(row["term"]): row["n"] for row in counts(1).where(F.col("n") >= least_docs).collect()}
+    others = {bytes(row["term"]): row["n"] for row in counts(0, frozenset(often)).collect()} if often else {}
+    gaps = {t: (n / bad - others.get(t, 0) / clean) / ((n + others.get(t, 0) + 1) / (bad + clean) / bad) ** 0.5 for t, n in often.items()}
+    return sorted((t for t, gap in gaps.items() if gap > 3), key=lambda t: (-gaps[t], t))[:most]
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 12) -> np.ndarray:
@@ -82,21 +96,17 @@ class Chain:
         return x[:, x.shape[1] - len(self.weights):]
 
 
-def fit_chain(labelled: DataFrame, categories: list[str], training_docs: int = 20_000, folds: int = 3, penalty: float = 1.0) -> Chain:
-    """Fit from rows (``id``, ``text``, one 0/1 column per category), the categories in chain order.
+def fit_chain(rows: DataFrame, categories: list[str], folds: int = 3, penalty: float = 1.0) -> Chain:
+    """Fit from a sample (``id``, ``text``, one 0/1 column per category), the categories in chain order.
 
-    About ``training_docs`` rows, chosen by a hash of the id, are used. Terms are learnt from the last
-    category. Rows in which a category is null are left out.
+    Terms are learnt from the last category. Without any rows the chain calls nothing toxic.
     """
-    known = labelled.dropna(subset=categories)
-    share = min(1.0, training_docs / max(1, known.count()))
-    rows = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
     terms = learn_terms(rows, categories[-1])
     chain = Chain(categories, {term: i for i, term in enumerate(terms)}, [])
 
     def encode(ids, texts, *labels):
         found = [sorted(chain.terms[t] for t in terms_of(text) & chain.terms.keys()) for text in texts]
-        return {"fold": [hash(str(i)) % folds if i is None else int(i) % folds for i in ids], "found": found, "labels": [list(map(int, y)) for y in zip(*labels)]}
+        return {"fold": [i % folds for i in ids], "found": found, "labels": [list(map(int, y)) for y in zip(*labels)]}
 
     sample = map_rows(rows.select(F.xxhash64("id").alias("id"), "text", *categories), encode, "fold int, found array<int>, labels array<int>").collect()
     if not sample:
