@@ -32,7 +32,7 @@ def _usable(vector: Column) -> Column:
 
 def _curve_keys(orders: int, mean: np.ndarray, spread: float):
     """Each vector's place on every curve. A grid covers four standard deviations; what lies outside counts as its edge."""
-    axes = min(AXES, len(mean))
+    axes = max(1, min(AXES, len(mean)))
     bits = min(16, 60 // axes)
 
     def run(ids, vectors):

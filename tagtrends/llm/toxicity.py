@@ -127,7 +127,7 @@ def fit_chain(rows: DataFrame, categories: list[str], folds: int = 3, penalty: f
     return chain
 
 
-def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id``, ``probabilities`` (one per category) and ``toxic`` (the last of them reaches ``threshold``) of every document.
 
     A null or empty text has no terms and gets the chain's base rates.
