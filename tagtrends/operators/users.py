@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtrends.functions import parse_time
+from tagtrends.functions import parse_day, parse_time
 from tagtrends.operators.posts import current_tagged_posts, merge_post_versions
 
 
@@ -125,3 +125,22 @@ def user_sessions(posts: DataFrame, comments: DataFrame, gap_minutes: int = 30)
 def _as_instant(ntz):
     """UTC wall-clock ``timestamp_ntz`` -> ``timestamp`` instant, independent of the session zone."""
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ntz))
+
+
+def tag_contributor_retention(posts: DataFrame, comments: DataFrame, tags: DataFrame) -> DataFrame:
+    """(community, tag, cohort_year, year, active_users, cohort_users, retention) of the users who write in a tag.
+
+    A user belongs to the cohort of the year of their first post or comment in the tag. Each user is reduced to
+    the years they wrote in before anything is counted.
+    """
+    own = current_tagged_posts(posts, ["owner_user_id"])
+    written = own.select("community", "tags", F.col("owner_user_id").alias("user_id"), F.year("creation_date").alias("year"))
+    said = comments.select("community", "id", "post_id", "user_id", F.year(parse_day("creation_date")).alias("year")).distinct()
+    said = said.join(own.select("community", "post_id", "tags"), ["community", "post_id"]).select("community", "tags", "user_id", "year")
+    active = written.unionByName(said).dropna(subset=["user_id", "year"]).select("community", F.explode("tags").alias("tag"), "user_id", "year").distinct()
+    known = tags.select("community", F.col("tag_name").alias("tag")).distinct()
+    years = active.join(known, ["community", "tag"], "left_semi").groupBy("community", "tag", "user_id").agg(F.collect_set("year").alias("years"))
+    counted = years.select("community", "tag", F.array_min("years").alias("cohort_year"), F.explode("years").alias("year")).groupBy(
+        "community", "tag", "cohort_year", "year").agg(F.count(F.lit(1)).alias("active_users"))
+    whole = F.max(F.when(F.col("year") == F.col("cohort_year"), F.col("active_users"))).over(Window.partitionBy("community", "tag", "cohort_year"))
+    return counted.withColumn("cohort_users", whole).withColumn("retention", F.col("active_users") / F.col("cohort_users"))

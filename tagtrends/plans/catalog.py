@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrends.operators import graph, network, quality, reports, sketches, tag_stats, users
+from tagtrends.operators import graph, network, quality, reports, retagging, sketches, synonyms, tag_stats, users
 from tagtrends.operators.activity import tag_activity as _tag_activity
 from tagtrends.operators.popularity import (
     daily_kind_counts as _daily_kind_counts,
@@ -418,6 +418,23 @@ def dump_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.dump_quality_report(open_dump(spark, root))
 
 
+def retagging_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Each tag's yearly activity by the tags questions held at the time, beside today's tags."""
+    return retagging.retagging_effect(open_dump(spark, root))
+
+
+def tag_contributor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the users who first wrote in a tag in a year, how many write in it in later years."""
+    d = open_dump(spark, root)
+    return users.tag_contributor_retention(d.posts, d.comments, d.tags)
+
+
+def tag_synonym_merge(spark: SparkSession, root: str, cfg: ReportConfig = STANDARD) -> DataFrame:
+    """Popularity of every site's tags with synonyms folded into the tag they stand for."""
+    names = spark.read.parquet(f"{root.rstrip('/')}/tag_synonyms.parquet")
+    return synonyms.synonym_popularity(open_dump(spark, root), names, cfg.start, cfg.end, cfg.interval)
+
+
 # ---- raw dumps -----------------------------------------------------------------------------------
 
 def _dump_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -448,10 +465,13 @@ def stage_dumps(spark: SparkSession, root: str) -> DataFrame:
 # ---- forecasts -----------------------------------------------------------------------------------
 
 def tag_share_forecast(spark: SparkSession, root: str, cfg: ReportConfig = STANDARD) -> DataFrame:
-    """Linear-trend forecast of each tag's share for the next three windows of the standard report."""
+    """Linear-trend forecast of each tag's share for the next three windows of the standard report.
+
+    Shares follow the any-kind day rule, so that every active day counts.
+    """
     from tagtrends.operators.forecast import tag_share_forecast as forecast
 
-    return forecast(popularity_report(spark, root, cfg), parse_interval(cfg.interval).days, horizon=3, history=8)
+    return forecast(reports.zero_fill(relative_popularity_any_kind(spark, root, cfg)), parse_interval(cfg.interval).days, horizon=3, history=8)
 
 
 def tag_concentration(spark: SparkSession, root: str, cfg: ReportConfig = STANDARD) -> DataFrame:

@@ -17,8 +17,9 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtrends.operators.popularity import DAY_RULES, relative_popularity
-from tagtrends.operators.reports import popularity_report, report_preview, tag_ranking
+from tagtrends.operators.reports import report_preview, tag_ranking, zero_fill
 from tagtrends.operators.windows import parse_date, parse_interval
+from tagtrends.session import checkpoint_dir
 from tagtrends.sinks import write_popularity, write_tag_ranking
 from tagtrends.sources import open_dump
 
@@ -39,9 +40,11 @@ def run(
     if day_rule not in DAY_RULES:
         raise ValueError(f"unknown day rule {day_rule!r}")
     dump = open_dump(spark, dump_root)
-    result = relative_popularity(dump, site, start, end, interval, day_rule)
+    checkpoint_dir(spark)
+    # the report and the preview both read the result, which is small beside the activity it sums up
+    result = relative_popularity(dump, site, start, end, interval, day_rule).checkpoint()
     out = output_root.rstrip("/")
-    write_popularity(popularity_report(result), f"{out}/popularity", mode)
+    write_popularity(zero_fill(result), f"{out}/popularity", mode)
     write_tag_ranking(tag_ranking(dump.for_site(site).tags), f"{out}/tags", mode)
     report_preview(result, 20).show(20, truncate=False)
     return result

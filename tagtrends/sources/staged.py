@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,12 @@ def read_staged_table(spark: SparkSession, root: str, name: str, with_file: bool
     """
     schema = STAGED[name]
     path = f"{root.rstrip('/')}/{name}.parquet"
-    df = spark.read.parquet(path)
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        df = spark.createDataFrame([], schema)  # no staged site had a row of this table
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"staged table '{name}' at {path} lacks declared column(s): {', '.join(missing)}")
@@ -64,6 +70,10 @@ class Dump:
         narrowed._opened = self._opened
         return narrowed
 
+    def for_sites(self, sites: list[str]) -> "Dump":
+        """The dump narrowed to several sites."""
+        return Dump({name: (lambda name=name: self.table(name).where(F.col("community").isin(sites))) for name in self._tables})
+
     posts = property(lambda self: self.table("posts"))
     comments = property(lambda self: self.table("comments"))
     votes = property(lambda self: self.table("votes"))

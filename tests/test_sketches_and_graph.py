@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.sql import functions as F
 
 from tagtrends.operators import graph, sketches, users
+from tagtrends.operators.quantiles import grouped_median
 from tagtrends.operators.tag_stats import first_answer_latency
 from tagtrends.sources import open_dump
 from tests.conftest import data_dir
@@ -121,6 +123,29 @@ def test_clusters_match_union_find(spark):
     assert got == expected
 
 
+def test_a_long_chain_is_one_cluster_in_few_rounds(spark, monkeypatch):
+    nodes = list(range(1, 3001))
+    random.Random(4).shuffle(nodes)
+    links = spark.createDataFrame(list(zip(nodes, nodes[1:])) + [(5000, 5001)], "a long, b long")
+    rounds, step = [], graph._toward_smallest
+    monkeypatch.setattr(graph, "_toward_smallest", lambda edges: rounds.append(1) or step(edges))
+    found = {r.node: r.component for r in graph.connected_components(links).collect()}
+    assert found == dict.fromkeys(nodes, 1) | {5000: 5000, 5001: 5000}
+    assert len(rounds) <= 2 * len(nodes).bit_length()
+
+
+def test_medians_do_not_depend_on_partitions(spark):
+    values = spark.range(60_000).select((F.col("id") % 3).alias("k"), (F.pmod(F.xxhash64("id"), F.lit(100_000)) / 7.0 - 3000).alias("v"))
+    exact = {r.k: (r.n, r.m) for r in values.groupBy("k").agg(F.count("v").alias("n"), F.median("v").alias("m")).collect()}
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            got = {r.k: (r.n, r.m) for r in grouped_median(values.repartition(13), ["k"], "v", "n", "m").collect()}
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")
+        assert got.keys() == exact.keys() and all(got[k][0] == exact[k][0] and math.isclose(got[k][1], exact[k][1]) for k in got)
+
+
 def test_sessions_split_at_gaps_and_midnight_is_stitched(spark):
     # Made-up writing events of two users.
     posts = spark.createDataFrame(
