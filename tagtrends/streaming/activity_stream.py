@@ -4,8 +4,9 @@ Rows of the five activity tables arrive in any order: comments before their post
 with old days, later post versions. A micro-batch is handled with ``foreachBatch`` in three
 idempotent steps:
 
-1. its rows are stored under ``<state>/rows/table=<t>/batch=<id>`` with dynamic partition
-   overwrite, so replaying a batch after a failure rewrites the same partition;
+1. its rows are stored under ``<state>/rows/table=<t>/community=<site>/batch=<id>`` with dynamic partition
+   overwrite, so replaying a batch after a failure rewrites the same partitions. From here on only
+   the files of the sites in the batch are read;
 2. the days the batch can change are derived (:mod:`tagtrends.operators.changes`): the days of
    its new rows, and every day with activity on a post that got a new version (or on that
    post's answers), since a new version may move all of that activity to other tags;
@@ -42,6 +43,10 @@ STREAM_COLUMNS = {
 _UNIFIED = ["community", "id", "post_id", "post_type_id", "parent_id", "creation_date", "last_activity_date", "tags"]
 
 
+_STORED = "id bigint, post_id bigint, post_type_id int, parent_id bigint, creation_date string, last_activity_date string, tags string, table string, community string, batch bigint"
+"""Schema of the stored rows; stated, so that a site name of digits stays text."""
+
+
 def _unified(df: DataFrame, table: str) -> DataFrame:
     types = {f.name: f.dataType for f in STAGED[table].fields}
     cols = []
@@ -69,19 +74,12 @@ def activity_stream(spark: SparkSession, sources: dict[str, str], max_files_per_
     return out
 
 
-def stored_dump(spark: SparkSession, rows_path: str, tags: DataFrame, sites: DataFrame | None = None) -> Dump:
-    """The stored rows as a dump of the five activity tables plus the dictionary ``tags``."""
-
-    def table(name: str) -> Callable[[], DataFrame]:
-        def read() -> DataFrame:
-            df = spark.read.parquet(rows_path).where(F.col("table") == name).select(*STREAM_COLUMNS[name])
-            return df if sites is None else df.join(sites, "community", "left_semi")
-
-        return read
-
-    frames = {n: table(n) for n in ACTIVITY_TABLES}
-    frames["tags"] = (lambda: tags if sites is None else tags.join(sites, "community", "left_semi"))
-    return Dump(frames)
+def stored_dump(spark: SparkSession, rows_path: str, tags: DataFrame, sites: list[str], batch_id: int | None = None) -> Dump:
+    """Stored rows of ``sites`` as a dump of the five activity tables plus the dictionary ``tags``; of one batch only, if given."""
+    rows = spark.read.schema(_STORED).parquet(rows_path).where(F.col("community").isin(sites))
+    rows = rows if batch_id is None else rows.where(F.col("batch") == batch_id)
+    frames = {n: (lambda n=n: rows.where(F.col("table") == n).select(*STREAM_COLUMNS[n])) for n in ACTIVITY_TABLES}
+    return Dump(frames | {"tags": lambda: tags.where(F.col("community").isin(sites))})
 
 
 def store_batch(batch: DataFrame, batch_id: int, rows_path: str) -> None:
@@ -90,7 +88,7 @@ def store_batch(batch: DataFrame, batch_id: int, rows_path: str) -> None:
         batch.withColumn("batch", F.lit(batch_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("table", "batch")
+        .partitionBy("table", "community", "batch")
         .parquet(rows_path)
     )
 
@@ -106,11 +104,6 @@ def replace_partitions(result: DataFrame, output_path: str, partition_columns: l
     )
 
 
-def new_rows_dump(batch: DataFrame) -> Dump:
-    """The micro-batch's rows as a dump of the five activity tables."""
-    return Dump({t: (lambda t=t: batch.where(F.col("table") == t).select(*STREAM_COLUMNS[t])) for t in ACTIVITY_TABLES})
-
-
 def start_partial_refresh(
     spark: SparkSession,
     sources: dict[str, str],
@@ -131,13 +124,12 @@ def start_partial_refresh(
     rows_path = f"{state_root.rstrip('/')}/rows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            store_batch(batch, batch_id, rows_path)
-            stored = stored_dump(spark, rows_path, tags)
-            replace_partitions(compute(stored, new_rows_dump(batch)), output_path, partition_columns)
-        finally:
-            batch.unpersist()
+        store_batch(batch, batch_id, rows_path)
+        rows = spark.read.schema(_STORED).parquet(rows_path)
+        sites = [row["community"] for row in rows.where(F.col("batch") == batch_id).select("community").distinct().collect()]
+        if sites:
+            new = stored_dump(spark, rows_path, tags, sites, batch_id)
+            replace_partitions(compute(stored_dump(spark, rows_path, tags, sites), new), output_path, partition_columns)
 
     writer = activity_stream(spark, sources, max_files_per_trigger).writeStream.foreachBatch(handle).option(
         "checkpointLocation", checkpoint

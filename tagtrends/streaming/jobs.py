@@ -13,7 +13,8 @@ from tagtrends.operators.popularity import RESULT_COLUMNS, daily_counts_from_tag
 from tagtrends.operators.windows import parse_date, parse_interval, range_window_indexes
 from tagtrends.operators.posts import current_post_tags, merge_post_versions
 from tagtrends.schemas import STAGED
-from tagtrends.session import checkpoint_dir, read_parquet_if_present
+from tagtrends.session import read_parquet_if_present
+from tagtrends.sinks import write_sites
 from tagtrends.sources.staged import Dump
 from tagtrends.streaming.activity_stream import start_partial_refresh
 
@@ -68,11 +69,12 @@ def read_daily_tag_counts(spark: SparkSession, output_path: str) -> DataFrame:
 def start_relative_popularity(
     spark: SparkSession, sources: dict[str, str], tags: DataFrame, state_root: str, output_path: str,
     checkpoint: str, start: str, end: str, interval: str, available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, day_rule: str = "all_kinds",
 ) -> StreamingQuery:
     """Keep ``output_path`` (partitioned by community and window start) equal to the popularity of
     every site seen so far. A micro-batch rewrites the windows holding days it can change, late
-    rows included; a site's first batch writes all of its windows."""
+    rows included, and writes whatever windows its sites still lack, be it in a site's first
+    batch or after a stop in the middle of one."""
     start_d, end_d, iv = parse_date(start), parse_date(end), parse_interval(interval)
 
     def compute(stored: Dump, new: Dump) -> DataFrame:
@@ -81,13 +83,13 @@ def start_relative_popularity(
         sites = new.posts.select("community")
         for name in ("comments", "votes", "post_history", "post_links"):
             sites = sites.unionByName(new.table(name).select("community"))
-        known = read_parquet_if_present(spark, output_path)
-        fresh = sites.distinct() if known is None else sites.distinct().join(
-            known.select("community").distinct(), "community", "left_anti"
-        )
-        every = fresh.select("community", F.explode(range_window_indexes(iv, start_d, end_d)).alias("window"))
+        every = sites.distinct().select("community", F.explode(range_window_indexes(iv, start_d, end_d)).alias("window"))
+        published = read_parquet_if_present(spark, output_path)
+        if published is not None:
+            there = published.select("community", F.col("start").alias("_start")).distinct()
+            every = every.withColumn("_start", iv.window_start_day(F.col("window"))).join(there, ["community", "_start"], "left_anti").drop("_start")
         chosen = windows.unionByName(every).distinct()
-        result = network_relative_popularity(stored, start_d, end_d, iv, windows=chosen)
+        result = network_relative_popularity(stored, start_d, end_d, iv, day_rule, windows=chosen)
         return result.drop("window")
 
     return start_partial_refresh(
@@ -101,49 +103,25 @@ def read_relative_popularity(spark: SparkSession, output_path: str) -> DataFrame
     return spark.read.parquet(output_path).select("community", *RESULT_COLUMNS)
 
 
-BUCKETS = 64
-"""Hash buckets of the current-posts table; an upsert rewrites only the buckets its rows hit."""
-
-
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("community", "id"), F.lit(BUCKETS)).cast("int")
-
+def store_posts(batch: DataFrame, batch_id: int, table_path: str) -> None:
+    """Add a micro-batch's latest post versions to the table of current posts, as files of their own.
 
-def upsert_posts(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
-    """Merge staged post rows into the current-posts table at ``table_path``.
-
-    Only buckets holding the batch's keys are read and rewritten (dynamic partition overwrite).
-    The merged rows are checkpointed first, so the rewrite never reads the files it replaces.
-    Merging is idempotent, so a replayed batch leaves the same table.
+    Files of earlier batches are never touched, so a stop cannot lose a row, and a batch costs what it
+    holds. Replaying a batch replaces its own files.
     """
-    columns = [f.name for f in STAGED["posts"].fields]
-    incoming = batch.select(*columns).withColumn("bucket", _bucket())
-    existing = read_parquet_if_present(spark, table_path)
-    if existing is None:
-        rows = incoming
-    else:
-        hit = incoming.select("bucket").distinct()
-        rows = existing.join(hit, "bucket", "left_semi").select(*columns, "bucket").unionByName(incoming)
-    checkpoint_dir(spark)
-    merged = merge_post_versions(rows.drop("bucket")).withColumn("bucket", _bucket()).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
-    )
+    latest = merge_post_versions(batch.select(*STAGED["posts"].names)).withColumn("batch", F.lit(batch_id))
+    latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table_path)
 
 
 def start_post_merge(
     spark: SparkSession, source: str, table_path: str, checkpoint: str, available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Upsert a stream of staged post rows into the current-posts table."""
+    """Keep the table of current posts up to date with a stream of staged post rows."""
     reader = spark.readStream.schema(STAGED["posts"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
-    writer = stream.writeStream.foreachBatch(lambda df, _id: upsert_posts(spark, df, table_path)).option(
+    writer = reader.parquet(source).writeStream.foreachBatch(lambda df, batch_id: store_posts(df, batch_id, table_path)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -151,6 +129,10 @@ def start_post_merge(
 
 
 def read_current_posts(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current-posts table without its bucket column."""
-    columns = [f.name for f in STAGED["posts"].fields]
-    return spark.read.parquet(table_path).select(*columns)
+    """One row per (community, id): the latest of the versions that the batches stored."""
+    return merge_post_versions(spark.read.schema(STAGED["posts"]).parquet(table_path))
+
+
+def compact_posts(spark: SparkSession, table_path: str, new_path: str) -> None:
+    """Write the current posts to ``new_path`` as one table by site, for readers that need no further updates."""
+    write_sites(read_current_posts(spark, table_path), new_path)

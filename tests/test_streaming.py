@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import os
 
+from tagtrends.operators.popularity import network_relative_popularity
 from tagtrends.schemas import STAGED
 from tagtrends.sources.staged import Dump
 from tagtrends.streaming.jobs import (
     daily_tag_counts,
     read_current_posts,
+    compact_posts,
     read_daily_tag_counts,
+    read_relative_popularity,
     start_daily_tag_counts,
     start_post_merge,
+    start_relative_popularity,
 )
 from tests.oracle import rows_of
 
@@ -79,3 +83,30 @@ def test_streamed_post_upsert_keeps_latest_version(spark, scratch):
     rows = {r.id: r for r in read_current_posts(spark, f"{scratch}/current").collect()}
     assert sorted(rows) == [1, 2, 3]
     assert rows[1].tags == "<b>", "an older version arriving late changes nothing"
+    compact_posts(spark, f"{scratch}/current", f"{scratch}/compact")
+    assert spark.read.parquet(f"{scratch}/compact").count() == 3
+
+
+def test_a_stop_between_windows_leaves_none_out(spark, scratch):
+    import shutil
+
+    sources = {t: os.path.join(scratch, "in", t) for t in ("posts", "comments", "votes", "post_history", "post_links")}
+    tags = _frame(spark, "tags", [("s", 1, "a"), ("s", 2, "b")], ["community", "id", "tag_name"])
+
+    def run(out):
+        start_relative_popularity(
+            spark, sources, tags, f"{scratch}/state", f"{scratch}/{out}", f"{scratch}/{out}-ckpt", "2020-01-01", "2020-12-31", "8 weeks", day_rule="any_kind"
+        ).awaitTermination()
+        return sorted(rows_of(read_relative_popularity(spark, f"{scratch}/{out}")), key=repr)
+
+    _arrive(spark, scratch, 1)
+    whole = run("whole")
+    assert len(whole) == 2 * 7 and any(row[-1] for row in whole)
+    # the stop left one published window behind, and the first batch is replayed
+    one = next(name for name in os.listdir(f"{scratch}/whole/community=s") if name.startswith("start="))
+    shutil.copytree(f"{scratch}/whole/community=s/{one}", f"{scratch}/stopped/community=s/{one}")
+    assert run("stopped") == whole
+    _arrive(spark, scratch, 2)
+    batch = Dump({t: (lambda t=t: spark.read.parquet(sources[t])) for t in sources} | {"tags": lambda: tags})
+    expected = network_relative_popularity(batch, "2020-01-01", "2020-12-31", "8 weeks", "any_kind").drop("window")
+    assert run("stopped") == sorted(rows_of(expected), key=repr)
