@@ -1,4 +1,4 @@
-"""Approximate measures with bounded memory per group: HyperLogLog++ distinct counts and
+"""Approximate measures with bounded memory per group: HyperLogLog distinct counts and
 Greenwald-Khanna quantile sketches, both merged map-side before any shuffle."""
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from tagtrends.functions import parse_day
 from tagtrends.operators.posts import current_tagged_posts
 from tagtrends.operators.tag_stats import first_answer_latency
 
-DISTINCT_RSD = 0.01
-"""Relative standard deviation of distinct-count sketches (1%, so 5% errors are five deviations)."""
+DISTINCT_SIZE = 14
+"""Binary logarithm of a distinct-count sketch's cells: a standard error of 0.7%. A sketch of few users stays a short list."""
 
 QUANTILE_ACCURACY = 10_000
 """Accuracy of quantile sketches: rank error at most 1/10,000 of the group size."""
@@ -37,7 +37,7 @@ def approx_distinct_users_by_tag(posts: DataFrame, comments: DataFrame) -> DataF
     )
     users = owners.unionByName(commenters)
     return users.groupBy("community", "tag", "year").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("users_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(DISTINCT_SIZE))).cast("double").alias("users_estimate")
     )
 
 

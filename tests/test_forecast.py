@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tagtrends.functions import SHARE_COLUMNS
 from tagtrends.operators.forecast import tag_share_forecast
+from tagtrends.operators.reports import zero_fill
 from tagtrends.plans import catalog
 from tests.conftest import data_dir
 
@@ -24,14 +25,16 @@ def test_linear_series_is_extended_exactly(spark):
     assert abs(got[("flat", 2)].forecast_share - 0.2) < 1e-9
 
 
-def test_held_out_window_error_is_small(spark):
-    report = catalog.popularity_report(spark, data_dir("sf0.1"))
-    last = report.agg(F.max("start")).first()[0]
-    history = report.where(F.col("start") < F.lit(last))
-    forecast = tag_share_forecast(history, 56, horizon=1, history=8).where(F.col("start") == F.lit(last))
-    actual = report.where(F.col("start") == F.lit(last)).select("tag", F.col(SHARE_COLUMNS[-1]).alias("actual"))
-    scored = forecast.join(actual, "tag").select(F.abs(F.col("forecast_share") - F.col("actual")).alias("err"))
-    stats = scored.agg(F.count(F.lit(1)).alias("n"), F.avg("err").alias("mae")).first()
-    assert stats.n == actual.count()
-    # Shares of ~2,500 tags sum to 1 per window, so a useful forecast errs far below 1/100 on average.
-    assert stats.mae < 0.01
+def test_held_out_windows_are_forecast_better_than_by_the_last_share(spark):
+    report = zero_fill(catalog.relative_popularity_any_kind(spark, data_dir("sf0.1"))).cache()
+    starts = sorted(r.start for r in report.select("start").distinct().collect())[:-1]  # the last window is cut short
+    share, errors = F.col(SHARE_COLUMNS[-1]), []
+    for held_out, last in list(zip(starts[1:], starts))[-5:]:
+        forecast = tag_share_forecast(report.where(F.col("start") < F.lit(held_out)), 56, horizon=1, history=8)
+        actual = report.where(F.col("start") == F.lit(held_out)).select("tag", share.alias("actual"))
+        before = report.where(F.col("start") == F.lit(last)).select("tag", share.alias("before"))
+        joined = forecast.join(actual, "tag").join(before, "tag")
+        square = lambda name: F.sum((F.col(name) - F.col("actual")) ** 2)
+        errors.append(joined.agg(square("forecast_share"), square("before"), F.sum("actual")).first())
+    assert all(abs(total - 1) < 1e-6 for *_, total in errors)
+    assert sum(error for error, *_ in errors) < sum(repeated for _, repeated, _ in errors)
