@@ -78,7 +78,8 @@ def toxicity_chain(docs: DataFrame, labels: DataFrame) -> toxicity.Chain:
         return {"id": ids, "text": texts, "severe": severe, "toxic": toxic}
 
     kind = rows.schema["id"].dataType.simpleString()
-    return toxicity.fit_chain(map_rows(rows, severity, f"id {kind}, text string, severe int, toxic int"), ["severe", "toxic"])
+    rows = saved(map_rows(rows, severity, f"id {kind}, text string, severe int, toxic int"), "toxicity-categories")
+    return toxicity.fit_chain(rows, ["severe", "toxic"])
 
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:

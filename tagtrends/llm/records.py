@@ -27,6 +27,8 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tagtrends.llm.tables import small_batches
+
 MASK = 0xA282EAD8
 #: Stands for a missing document id.
 NO_ID = -(1 << 63)
@@ -60,19 +62,23 @@ def read_record(stream) -> bytes | None:
 
 
 class Encoder(dict):
-    """Token ids of pieces of text, as bytes. Words repeat, so up to ``memory`` pieces are remembered."""
+    """Token ids of pieces of text, as bytes. Words repeat, so the last ``memory`` pieces at least, and at most twice as many, are remembered."""
 
-    def __init__(self, tokenizer_file: str, memory: int = 800_000):
+    def __init__(self, tokenizer_file: str, memory: int = 200_000):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.tokenizer, self.memory = Tokenizer.from_file(tokenizer_file), memory
+        self.tokenizer, self.memory, self.older = Tokenizer.from_file(tokenizer_file), memory, {}
         self.width, self.kind = (2, "H") if self.tokenizer.get_vocab_size() <= 1 << 16 else (4, "I")
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.memory:
+            self.older = dict(self)
             self.clear()
-        ids = self[piece] = self.bytes_of(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self.bytes_of(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+        self[piece] = ids
         return ids
 
     def bytes_of(self, ids: list[int]) -> bytes:
@@ -125,6 +131,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
                 store.move(f"{name}.{attempt}.{kind}", f"{name}.{kind}")
             yield pa.RecordBatch.from_pydict({"shard": pa.array([place], pa.int32()), "file": [f"shard-{place:06d}"], "documents": [documents], "tokens": [tokens]})
 
+    small_batches(docs.sparkSession)
     written = ordered.mapInArrow(write, "shard int, file string, documents long, tokens long")
     written.write.parquet(f"{folder}/manifest")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)

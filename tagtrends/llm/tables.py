@@ -30,12 +30,20 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let Spark hand at most 1,000 rows at once to Python: ten thousand long texts, its default, can fill a worker's memory."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= 1000:
+        spark.conf.set(name, "1000")
+
+
 def map_rows(df: DataFrame, function: Callable[[list[list]], dict[str, list]], schema: str, rows: int = 256) -> DataFrame:
     """Apply ``function`` to slices of at most ``rows`` rows.
 
     It gets the columns as Python lists and returns the columns of ``schema``, of any common length.
     Short slices keep the memory of long texts low.
     """
+    small_batches(df.sparkSession)
     arrow = _arrow_schema(df.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
