@@ -6,12 +6,15 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tagtrends.session import checkpoint_dir
 
 #: Runs of anything but ASCII blanks.
 WORD = r"[^\x20\x09-\x0D]+"
+#: The column that :func:`with_row_keys` adds.
+ROW_KEY = "_row_key"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -30,6 +33,32 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _lies_in_files(df: DataFrame) -> bool:
+    """Whether ``df`` is a table just as its files hold it, so that a place in a file names one row."""
+    if not df._jdf.queryExecution().analyzed().children().isEmpty():
+        return False
+    try:
+        return bool(df.select("_metadata.row_index").columns)
+    except AnalysisException:
+        return False
+
+
+def with_row_keys(df: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` of ``df`` (all by default) and a whole number of its own for every row, repeated rows and rows without an id included.
+
+    The number is the row's place in the table's files, so it is the same whenever they are read. Rows that
+    do not come straight from files are written to shared storage first.
+    """
+    columns = columns or ("*",)
+    if not _lies_in_files(df):
+        df, columns = saved(df.select(*columns), "keyed-rows"), ("*",)
+    names = df.select(*columns).columns
+    rows = df.select(*columns, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    files = df.select(F.col("_metadata.file_path").alias("_file")).distinct()
+    files = saved(files.select("_file", F.row_number().over(Window.orderBy("_file")).cast("long").alias("_number")), "row-files")
+    return rows.join(F.broadcast(files), "_file").select(*names, (F.shiftleft("_number", 40) + F.col("_place")).alias(ROW_KEY))
+
+
 def small_batches(spark: SparkSession) -> None:
     """Let Spark hand at most 1,000 rows at once to Python: ten thousand long texts, its default, can fill a worker's memory."""
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"

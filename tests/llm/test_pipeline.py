@@ -32,3 +32,36 @@ def test_stages_keep_clean_documents_and_columns(spark, scratch):
     assert kept[2] == clean
     assert kept[3] <= clean
     assert corpus_pipeline.run(spark, scratch).count() == docs.count()
+
+
+def test_filters_treat_repeated_rows_and_missing_ids_like_all_others(spark, scratch):
+    rng = random.Random(4)
+    # made-up texts: plain, abusive, near copies of one another, and with a benchmark question
+    plain = [sentence(rng, 60) for _ in range(120)]
+    abusive = [f"{sentence(rng, 30)} you {word} {sentence(rng, 20)}" for word in ("grobian", "lump", "grobian lump") * 20]
+    question, base = sentence(rng, 20), sentence(rng, 80)
+    near, leaked = [f"{base} {end}" for end in ("one", "two", "three")], f"{question} {sentence(rng, 40)}"
+    kind = "doc_id long, text string, lang string, source string, n_chars long"
+    write = lambda rows, name: spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], kind).repartition(3).write.parquet(f"{scratch}/{name}")
+    left = lambda stage, name: sorted(((r.doc_id, r.text) for r in stage(spark, spark.read.parquet(f"{scratch}/{name}"), scratch).collect()), key=repr)
+    spark.createDataFrame([(i, 1, int(i >= 120)) for i in range(180)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+
+    known = list(enumerate(plain + abusive))
+    clean = [(None, plain[0]), (None, None), (7, plain[7]), (120, plain[8])]
+    write(known + clean + [(None, abusive[0]), (None, abusive[0]), (125, abusive[5])], "toxic")
+    assert left(corpus_pipeline.drop_toxic, "toxic") == sorted(known[:120] + clean, key=repr)
+
+    write([(5, plain[0])] * 3 + [(None, plain[1])] * 2 + [(9, near[0]), (None, near[1]), (8, near[2]), (None, None), (None, None)], "near")
+    assert left(corpus_pipeline.drop_near_duplicates, "near") == sorted([(5, plain[0]), (None, plain[1]), (8, near[2]), (None, None), (None, None)], key=repr)
+
+    write([(1, leaked), (1, leaked), (1, plain[0]), (None, leaked), (None, plain[1]), (None, plain[1])], "leaked")
+    assert left(corpus_pipeline.drop_contaminated, "leaked") == sorted([(1, plain[0]), (None, plain[1]), (None, plain[1])], key=repr)
+
+
+def test_mix_takes_a_part_of_the_documents_without_an_id(spark, scratch):
+    rng = random.Random(6)
+    rows = [(i if i < 200 else None, sentence(rng, 10), "a" if i < 200 else "b") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    # weights 5 and 2: source b should give two sevenths of the 600 documents
+    assert abs(corpus_pipeline.mix_sources(spark, docs, scratch).where("source = 'b'").count() - 600 * 2 / 7) <= 2
