@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tagtrends.llm.hashing import Runs, word_hashes
 from tagtrends.llm.passages import Texts, merged_runs, repeated_windows
-from tagtrends.llm.tables import map_rows
+from tagtrends.llm.tables import ROW_KEY, map_rows, with_row_keys
 
 
 def _cutter(raw: bytes):
@@ -88,9 +88,9 @@ def remove_recurring_passages(docs: DataFrame, length: int = 50, id_column: str
 
     Words are runs of anything but ASCII blanks. Returns ``id``, ``n_words``, ``removed`` (word spans [start, end))
     and ``text`` (the remaining words with one blank between them). All occurrences go, the first
-    included. A null text has no words. Ids are unique; rows without one are left out.
+    included. A null text has no words. Every row is a document of its own, whether its id is null, repeated or neither.
     """
-    items = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"))
+    items = with_row_keys(docs, F.col(id_column).alias("own_id"), F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text")).withColumnRenamed(ROW_KEY, "id")
     runs = repeated_windows(items, WORD_TEXTS, length, locate_phrases).groupBy("id").agg(F.collect_list(F.struct("first", "count")).alias("runs"))
-    kind = items.schema["id"].dataType.simpleString()
-    return map_rows(items.join(runs, "id", "left"), _cut(length), f"id {kind}, n_words long, removed array<struct<start: int, end: int>>, text string")
+    kind = items.schema["own_id"].dataType.simpleString()
+    return map_rows(items.join(runs, "id", "left").select("own_id", "text", "runs"), _cut(length), f"id {kind}, n_words long, removed array<struct<start: int, end: int>>, text string")

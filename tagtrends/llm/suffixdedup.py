@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tagtrends.llm.hashing import BYTES
 from tagtrends.llm.passages import Texts, merged_runs, repeated_windows
-from tagtrends.llm.tables import map_rows
+from tagtrends.llm.tables import ROW_KEY, map_rows, with_row_keys
 
 BYTE_TEXTS = Texts(lambda raw: BYTES[np.frombuffer(raw, np.uint8)], lambda raw: lambda start, end: raw[start:end])
 #: Words of 8 bytes that the multikey sort looks at.
@@ -101,10 +101,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, id_column: str =
 
     Returns ``id``, ``n_bytes``, ``removed`` (byte spans [start, end)) and ``text`` (the remaining bytes; a cut may
     divide a character). All occurrences go, the first included; strings may overlap each other but do
-    not cross documents. A null text counts as empty. Ids are unique; rows without one are left out.
+    not cross documents. A null text counts as empty. Every row is a document of its own, whether its id is null, repeated or neither.
     """
-    items = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"))
+    items = with_row_keys(docs, F.col(id_column).alias("own_id"), F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text")).withColumnRenamed(ROW_KEY, "id")
     runs = repeated_windows(items, BYTE_TEXTS, length, compare_blocks).groupBy("id").agg(F.collect_list(F.struct("first", "count")).alias("runs"))
-    kind = items.schema["id"].dataType.simpleString()
-    return map_rows(items.join(runs, "id", "left"), _cut(length), f"id {kind}, n_bytes long, removed array<struct<start: int, end: int>>, text binary")
-
+    kind = items.schema["own_id"].dataType.simpleString()
+    return map_rows(items.join(runs, "id", "left").select("own_id", "text", "runs"), _cut(length), f"id {kind}, n_bytes long, removed array<struct<start: int, end: int>>, text binary")

@@ -65,6 +65,19 @@ def test_recurring_passages_match_brute_force(docs, texts, monkeypatch, together
     assert [rows[i] for i in range(len(texts))] == [" ".join(kept) for kept in without_repeats([(t or "").split() for t in texts], 12)]
 
 
+def test_passages_are_found_in_rows_with_missing_and_repeated_ids(spark, scratch):
+    rng = random.Random(8)
+    shared, other = sentence(rng, 30), sentence(rng, 30)
+    rows = [(1, f"{sentence(rng, 9)} {shared}"), (None, f"{shared} {sentence(rng, 9)}"), (None, f"{sentence(rng, 5)} {other}"), (2, f"{other} {sentence(rng, 7)}"), (2, sentence(rng, 40)), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(2).write.parquet(f"{scratch}/documents")
+    docs = spark.read.parquet(f"{scratch}/documents")
+    expected = lambda parts, join: sorted(((i, join(kept)) for (i, _), kept in zip(rows, parts)), key=repr)
+    strings = suffixdedup.remove_repeated_strings(docs, 50).collect()
+    assert sorted(((r.id, bytes(r.text)) for r in strings), key=repr) == expected(without_repeats([(t or "").encode() for _, t in rows], 50), bytes)
+    passages_left = phrasededup.remove_recurring_passages(docs, 12).collect()
+    assert sorted(((r.id, r.text) for r in passages_left), key=repr) == expected(without_repeats([(t or "").split() for _, t in rows], 12), " ".join)
+
+
 @given(st.lists(st.text("ab", max_size=60), max_size=8))
 @settings(max_examples=60, deadline=None)
 def test_suffix_sort_finds_every_repeat(blocks):
