@@ -130,7 +130,7 @@ def start_post_merge(
 
 def read_current_posts(spark: SparkSession, table_path: str) -> DataFrame:
     """One row per (community, id): the latest of the versions that the batches stored."""
-    return merge_post_versions(spark.read.schema(STAGED["posts"]).parquet(table_path))
+    return merge_post_versions(spark.read.schema(STAGED["posts"]).parquet(table_path).select(*STAGED["posts"].names))
 
 
 def compact_posts(spark: SparkSession, table_path: str, new_path: str) -> None:
