@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tagtrends.llm import decontamination, language, mixing, nearduplicates, neighbours, phrasededup, quality, records, suffixdedup, toxicity
+from tagtrends.llm import decontamination, language, mixing, nearduplicates, neighbours, periodicruns, personaldata, phrasededup, quality, records, suffixdedup, toxicity
 from tagtrends.llm.tables import id_bucket, map_rows, saved, shared_folder, table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -115,3 +115,24 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     found = neighbours.nearest_neighbours(table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
     return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: how much the patterns find of each kind, and where all of it stands."""
+    docs = table(spark, root, "documents")
+    found = personaldata.find_personal_data(docs, personaldata.fit_field(personaldata.training_tokens(docs)))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    number = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(F.col("id").alias("doc_id"), *map(number, personaldata.KINDS), F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the strongest one, and checksums of all runs and of the words left without them."""
+    found = periodicruns.find_periodic_runs(docs)
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n"))), "")
+    best: Column = F.col("strongest")
+    return found.select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), best["start"].alias("start"), best["length"].alias("length"), best["period"].alias("period"),
+        F.expr("1000 * strongest.length DIV strongest.period").alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
