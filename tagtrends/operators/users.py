@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrends.functions import parse_day, parse_time
+from tagtrends.operators.popularity_sql import CURRENT_POSTS_CTE, POST_TAGS_CTE, day_sql
 from tagtrends.operators.posts import current_tagged_posts, merge_post_versions
 
 
@@ -127,20 +128,60 @@ def _as_instant(ntz):
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ntz))
 
 
+def tag_writing(posts: DataFrame, comments: DataFrame, tags: DataFrame) -> DataFrame:
+    """(community, tag, user_id, year, n): how many posts and comments a user wrote in a dictionary tag in a year."""
+    own = current_tagged_posts(posts, ["owner_user_id"])
+    written = own.select("community", "tags", F.col("owner_user_id").alias("user_id"), F.year("creation_date").alias("year"), F.lit(1).cast("bigint").alias("n"))
+    said = comments.select("community", "id", "post_id", "user_id", F.year(parse_day("creation_date")).alias("year")).distinct()
+    said = said.groupBy("community", "post_id", "user_id", "year").agg(F.count(F.lit(1)).alias("n"))
+    said = said.join(own.select("community", "post_id", "tags"), ["community", "post_id"]).select("community", "tags", "user_id", "year", "n")
+    named = written.unionByName(said).dropna(subset=["user_id", "year"]).select("community", F.explode("tags").alias("tag"), "user_id", "year", "n")
+    known = tags.select("community", F.col("tag_name").alias("tag")).distinct()
+    return named.groupBy("community", "tag", "user_id", "year").agg(F.sum("n").alias("n")).join(known, ["community", "tag"], "left_semi")
+
+
+def tag_contributor_flow(posts: DataFrame, comments: DataFrame, tags: DataFrame) -> DataFrame:
+    """(community, year, from_tag, to_tag, users, from_users, share): where a tag's people write in the year after.
+
+    A user's main tag in a year is the one they wrote most in (ties: the first name). ``from_users`` also counts users who
+    wrote nothing in the year after, so the shares of a tag add up to less than 1 by those it lost.
+    """
+    main = tag_writing(posts, comments, tags).groupBy("community", "user_id", "year").agg(F.min(F.struct((-F.col("n")).alias("less"), "tag"))["tag"].alias("from_tag"))
+    after = main.select("community", "user_id", (F.col("year") - 1).alias("year"), F.col("from_tag").alias("to_tag"))
+    moves = main.join(after, ["community", "user_id", "year"], "left").groupBy("community", "year", "from_tag", "to_tag").agg(F.count(F.lit(1)).alias("users"))
+    whole = moves.withColumn("from_users", F.sum("users").over(Window.partitionBy("community", "year", "from_tag"))).where("to_tag IS NOT NULL")
+    return whole.withColumn("share", F.col("users") / F.col("from_users"))
+
+
 def tag_contributor_retention(posts: DataFrame, comments: DataFrame, tags: DataFrame) -> DataFrame:
     """(community, tag, cohort_year, year, active_users, cohort_users, retention) of the users who write in a tag.
 
     A user belongs to the cohort of the year of their first post or comment in the tag. Each user is reduced to
     the years they wrote in before anything is counted.
     """
-    own = current_tagged_posts(posts, ["owner_user_id"])
-    written = own.select("community", "tags", F.col("owner_user_id").alias("user_id"), F.year("creation_date").alias("year"))
-    said = comments.select("community", "id", "post_id", "user_id", F.year(parse_day("creation_date")).alias("year")).distinct()
-    said = said.join(own.select("community", "post_id", "tags"), ["community", "post_id"]).select("community", "tags", "user_id", "year")
-    active = written.unionByName(said).dropna(subset=["user_id", "year"]).select("community", F.explode("tags").alias("tag"), "user_id", "year").distinct()
-    known = tags.select("community", F.col("tag_name").alias("tag")).distinct()
-    years = active.join(known, ["community", "tag"], "left_semi").groupBy("community", "tag", "user_id").agg(F.collect_set("year").alias("years"))
+    years = tag_writing(posts, comments, tags).groupBy("community", "tag", "user_id").agg(F.collect_set("year").alias("years"))
     counted = years.select("community", "tag", F.array_min("years").alias("cohort_year"), F.explode("years").alias("year")).groupBy(
         "community", "tag", "cohort_year", "year").agg(F.count(F.lit(1)).alias("active_users"))
     whole = F.max(F.when(F.col("year") == F.col("cohort_year"), F.col("active_users"))).over(Window.partitionBy("community", "tag", "cohort_year"))
     return counted.withColumn("cohort_users", whole).withColumn("retention", F.col("active_users") / F.col("cohort_users"))
+
+
+TAG_CONTRIBUTOR_FLOW_SQL = f"""WITH {CURRENT_POSTS_CTE},
+{POST_TAGS_CTE},
+writing AS (
+  SELECT p.community, c.owner_user_id AS user_id, year(p.creation_date) AS year, p.tags
+  FROM post_tags p JOIN current_posts c ON p.community = c.community AND p.post_id = c.id
+  UNION ALL
+  SELECT p.community, c.user_id, year({day_sql('c.creation_date')}), p.tags
+  FROM (SELECT DISTINCT * FROM comments) c JOIN post_tags p ON p.community = c.community AND p.post_id = c.post_id
+),
+named AS (SELECT community, user_id, year, unnest(tags) AS tag FROM writing WHERE user_id IS NOT NULL AND year IS NOT NULL),
+counts AS (
+  SELECT community, user_id, year, tag, count(*) AS n FROM named n
+  WHERE EXISTS (SELECT 1 FROM tags t WHERE t.community = n.community AND t.tag_name = n.tag) GROUP BY ALL
+),
+main AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY community, user_id, year ORDER BY n DESC, tag) AS r FROM counts) WHERE r = 1),
+whole AS (SELECT community, year, tag, count(*) AS from_users FROM main GROUP BY ALL)
+SELECT a.community, CAST(a.year AS INTEGER) AS year, a.tag AS from_tag, b.tag AS to_tag, count(*) AS users, any_value(w.from_users) AS from_users, count(*) / any_value(w.from_users) AS share
+FROM main a JOIN main b ON a.community = b.community AND a.user_id = b.user_id AND b.year = a.year + 1
+JOIN whole w ON w.community = a.community AND w.year = a.year AND w.tag = a.tag GROUP BY a.community, a.year, a.tag, b.tag"""

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrends.operators import graph, network, quality, reports, retagging, sketches, synonyms, tag_stats, users
+from tagtrends.operators import graph, linkrank, network, quality, reports, retagging, sketches, survival, synonyms, tag_stats, topics, users, weekly
 from tagtrends.operators.activity import tag_activity as _tag_activity
 from tagtrends.operators.popularity import (
     daily_kind_counts as _daily_kind_counts,
@@ -429,6 +429,42 @@ def tag_contributor_retention(spark: SparkSession, root: str) -> DataFrame:
     return users.tag_contributor_retention(d.posts, d.comments, d.tags)
 
 
+def tag_contributor_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Where each tag's people mainly write in the year after."""
+    d = open_dump(spark, root)
+    return users.tag_contributor_flow(d.posts, d.comments, d.tags)
+
+
+def answer_survival_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """How long questions of each tag stay unanswered, those still waiting included."""
+    return survival.answer_survival_by_tag(open_dump(spark, root).posts)
+
+
+def question_link_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Each site's questions ranked by the links that lead to them."""
+    d = open_dump(spark, root)
+    return linkrank.question_link_rank(d.posts, d.post_links)
+
+
+def _busy_activity(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root.rstrip('/')}/busy_activity.parquet")
+
+
+def tag_activity_anomalies(spark: SparkSession, root: str, cfg: ReportConfig = STANDARD) -> DataFrame:
+    """Days on which a tag's activity departs from its usual weekly pattern."""
+    return weekly.tag_activity_anomalies(_busy_activity(spark, root), cfg.start, cfg.end)
+
+
+def tag_trend_breaks(spark: SparkSession, root: str, cfg: ReportConfig = STANDARD) -> DataFrame:
+    """When each tag's share of its site moved to a new lasting level."""
+    return weekly.tag_trend_breaks(_busy_activity(spark, root), cfg.start, cfg.end)
+
+
+def tag_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Each site's tags in topics, by the questions they share."""
+    return topics.tag_communities(_busy_activity(spark, root))
+
+
 def tag_synonym_merge(spark: SparkSession, root: str, cfg: ReportConfig = STANDARD) -> DataFrame:
     """Popularity of every site's tags with synonyms folded into the tag they stand for."""
     names = spark.read.parquet(f"{root.rstrip('/')}/tag_synonyms.parquet")

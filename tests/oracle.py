@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["posts", "comments", "votes", "post_history", "post_links", "users", "badges", "tags", "dump_lines"]
+TABLES = ["posts", "comments", "votes", "post_history", "post_links", "users", "badges", "tags", "dump_lines", "busy_activity"]
 
 
 def duckdb_rows(sf_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -6,6 +6,7 @@ import pytest
 
 from tagtrends.operators import analysis_sql as A
 from tagtrends.operators import popularity_sql as P
+from tagtrends.operators import survival as S, users as U, weekly as W
 from tagtrends.plans import catalog as C
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
@@ -73,7 +74,10 @@ CASES = {
     "dump_quality_report": (C.dump_quality_report, A.DUMP_QUALITY_REPORT_SQL),
     "tag_concentration": (C.tag_concentration, A.TAG_CONCENTRATION_SQL),
     "linked_post_clusters": (C.linked_post_clusters, A.LINKED_POST_CLUSTERS_SQL),
-
+    "tag_contributor_flow": (C.tag_contributor_flow, U.TAG_CONTRIBUTOR_FLOW_SQL),
+    "answer_survival_by_tag": (C.answer_survival_by_tag, S.ANSWER_SURVIVAL_BY_TAG_SQL),
+    "tag_activity_anomalies": (C.tag_activity_anomalies, W.TAG_ACTIVITY_ANOMALIES_SQL),
+    "tag_trend_breaks": (C.tag_trend_breaks, W.TAG_TREND_BREAKS_SQL),
     "unknown_tags": (C.unknown_tags, A.UNKNOWN_TAGS_SQL),
     "tag_count_audit": (C.tag_count_audit, A.TAG_COUNT_AUDIT_SQL),
     "orphan_activity": (C.orphan_activity, A.ORPHAN_ACTIVITY_SQL),
@@ -104,7 +108,7 @@ def test_matches_sql_on_smallest_sample(spark, name):
 @pytest.mark.parametrize(
     "name",
     ["relative_popularity", "merge_post_versions", "post_tags", "orphan_activity", "unknown_tags", "tag_count_audit",
-     "tag_cooccurrence", "dump_quality_report",
+     "tag_cooccurrence", "dump_quality_report", "tag_contributor_flow", "answer_survival_by_tag", "tag_activity_anomalies", "tag_trend_breaks",
      "user_sessions", "dump_lines_free_loaders"],
 )
 def test_matches_sql_on_odd_rows(spark, name):
