@@ -70,7 +70,7 @@ def merged(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 13, id_column: str = "doc_id", text_column: str = "text",
-                         item_column: str = "item_id", item_text_column: str = "text", automaton_chars: int = 32_000_000) -> DataFrame:
+                         item_column: str = "item_id", item_text_column: str = "text", automaton_chars: int = 4_000_000) -> DataFrame:
     """Where benchmark items occur in documents.
 
     Returns for every row of ``docs``: ``id``, ``n_words``, ``spans`` (character offsets [start, end) in
@@ -78,7 +78,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 13
     ``window`` consecutive words of an item; a shorter item is one window. Null or empty texts have no
     words and match nothing; windows of an item without an id still hit, but name no item.
 
-    One automaton holds up to ``automaton_chars`` characters of items. A larger benchmark is divided
+    One automaton holds up to ``automaton_chars`` characters of items, and every Python worker holds one, at some 140 bytes a
+    character. A larger benchmark is divided
     over several automata, which read the documents one after the other.
     """
     items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text_column).alias("text")).distinct()

@@ -4,9 +4,9 @@ Texts are sequences of symbols (bytes or words), and a window is ``length`` symb
 window is filed under an anchor: the run of ``anchor`` symbols inside it with the lowest hash. Equal
 windows have equal anchors wherever they stand, and neighbouring windows mostly share theirs, so a
 text becomes a few blocks of windows instead of one row per symbol. A block whose anchor occurs
-nowhere else holds no repeated window. Equal blocks are repeated as they are. Only different blocks
-with a common anchor have to be compared, which the caller's ``compare`` does for many anchors at
-once. An anchor with very many different blocks is not compared in one task: its blocks become
+nowhere else holds no repeated window. All other blocks go to the caller's ``compare``, which finds the
+repeated windows of many anchors at once. Of equal blocks it gets two, however many there are, and what it
+finds in them holds for every copy. An anchor with very many different blocks is not compared in one task: its blocks become
 texts of their own and are divided again under longer anchors, in the end under whole windows.
 """
 
@@ -75,12 +75,13 @@ def _file(texts: Texts, length: int, anchor: int):
 
 def _extract(texts: Texts, length: int):
     def run(values, wanted):
-        out = {"key": [], "body": [], "text": []}
+        out = {"key": [], "body": [], "text": [], "again": []}
         for value, parts in zip(values, wanted):
             cut = texts.cut(value or b"")
             for part in parts:
                 out["key"].append(part["key"])
                 out["body"].append(part["body"])
+                out["again"].append(part["again"])
                 out["text"].append(cut(part["first"], part["first"] + part["count"] - 1 + length))
         return out
 
@@ -93,7 +94,9 @@ RANGES = "key long, body long, first int, count int"
 def _in_chunks(compare: Callable[[list[bytes], int], Iterator[tuple[int, int, int]]], length: int):
     """Run ``compare`` on the blocks of a partition, which is sorted by key, without dividing a key."""
     def answer(rows: list[tuple]) -> pa.RecordBatch:
-        found = list(compare([row[2] for row in rows], length))
+        # a second copy of the blocks that occur more than once
+        found = compare([row[2] for row in rows] + [row[2] for row in rows if row[3]], length)
+        found = [run for run in found if run[0] < len(rows)]
         columns = [[rows[i][0] for i, _, _ in found], [rows[i][1] for i, _, _ in found], [x[1] for x in found], [x[2] for x in found]]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))], names=["key", "body", "first", "count"])
 
@@ -127,23 +130,22 @@ def repeated_windows(items: DataFrame, texts: Texts, length: int, compare, ancho
     bodies = rows.groupBy("key", "body").agg(F.count(F.lit(1)).alias("copies"), F.max("inside").alias("inside"), F.min(F.struct("id", "first", "count")).alias("at"))
     kinds = bodies.groupBy("key").agg(F.count(F.lit(1)).alias("bodies"))
     bodies = saved(bodies.join(kinds, "key"), "passage-bodies")
-    whole = bodies.where("copies > 1").select("key", "body")
 
-    compared = bodies.where("bodies > 1 OR inside")
-    wanted = compared.groupBy("at.id").agg(F.collect_list(F.struct("key", "body", "at.first", "at.count")).alias("wanted"))
-    different = map_rows(items.join(wanted, "id").select("text", "wanted"), _extract(texts, length), "key long, body long, text binary", rows=64)
+    compared = bodies.where("bodies > 1 OR inside OR copies > 1")
+    wanted = compared.groupBy("at.id").agg(F.collect_list(F.struct("key", "body", "at.first", "at.count", (F.col("copies") > 1).alias("again"))).alias("wanted"))
+    different = map_rows(items.join(wanted, "id").select("text", "wanted"), _extract(texts, length), "key long, body long, text binary, again boolean", rows=64)
     crowded = saved(_crowded(bodies), "passage-crowded")
     if longer and not crowded.isEmpty():
         different = saved(different, "passage-texts")
-        parts = different.join(crowded, "key", "left_semi").select(F.struct("key", "body").alias("id"), "text")
-        again = repeated_windows(saved(parts, "passage-parts"), texts, length, compare, tuple(longer)).select("id.key", "id.body", "first", "count")
+        copies = F.explode(F.when(F.col("again"), F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))).alias("copy")
+        parts = different.join(crowded, "key", "left_semi").select("key", "body", "text", copies).select(F.struct("key", "body", "copy").alias("id"), "text")
+        again = repeated_windows(saved(parts, "passage-parts"), texts, length, compare, tuple(longer)).where("id.copy = 1").select("id.key", "id.body", "first", "count")
         different = different.join(crowded, "key", "left_anti")
     else:
         again = None
     found = different.repartition("key").sortWithinPartitions("key").mapInArrow(_in_chunks(compare, length), RANGES)
     found = found if again is None else found.unionByName(again)
-    partial = rows.select("id", "key", "body", F.col("first").alias("at")).join(found.join(whole, ["key", "body"], "left_anti"), ["key", "body"])
-    return rows.join(whole, ["key", "body"], "left_semi").select("id", "first", "count").unionByName(partial.select("id", (F.col("at") + F.col("first")).alias("first"), "count"))
+    return rows.select("id", "key", "body", F.col("first").alias("at")).join(found, ["key", "body"]).select("id", (F.col("at") + F.col("first")).alias("first"), "count")
 
 
 def _crowded(bodies: DataFrame) -> DataFrame:

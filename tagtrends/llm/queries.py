@@ -42,12 +42,13 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 
 def token_files(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token ids and return what the files hold."""
-    return written_tokens(table(spark, root, "documents"))
+    return written_tokens(table(spark, root, "documents"), memory=800_000)
 
 
-def written_tokens(docs: DataFrame) -> DataFrame:
+def written_tokens(docs: DataFrame, memory: int = 200_000) -> DataFrame:
+    """Write ``docs`` as token ids and return what the files hold; ``memory`` is the number of words each Python worker remembers."""
     folder = shared_folder(docs.sparkSession, "tokens")
-    manifest = records.write_tokens(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_OF_TEXT)
+    manifest = records.write_tokens(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_OF_TEXT, memory=memory)
     rows = records.read_tokens(docs.sparkSession, folder, manifest)
     return rows.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
 

@@ -12,6 +12,7 @@ offset (8 bytes each), so that readers can visit records in any order. Masking r
 
 from __future__ import annotations
 
+import json
 import re
 import struct
 import sys
@@ -29,12 +30,20 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tagtrends.llm.tables import small_batches
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: itself if it prints, else one from 256 on."""
+    prints = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [byte for byte in range(256) if byte not in prints]
+    return {byte: chr(byte) for byte in prints} | {byte: chr(256 + i) for i, byte in enumerate(others)}
+
+
 MASK = 0xA282EAD8
 #: Stands for a missing document id.
 NO_ID = -(1 << 63)
 #: A stretch of white space and the word after it. No token of a byte-level vocabulary crosses its start.
 BLANKS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
+BYTE_LETTERS = _byte_letters()
 
 
 def masked(data: bytes) -> int:
@@ -70,6 +79,12 @@ class Encoder(dict):
         super().__init__()
         self.tokenizer, self.memory, self.older = Tokenizer.from_file(tokenizer_file), memory, {}
         self.width, self.kind = (2, "H") if self.tokenizer.get_vocab_size() <= 1 << 16 else (4, "I")
+        with open(tokenizer_file, encoding="utf-8") as file:
+            parts = json.load(file)
+        before = parts["pre_tokenizer"] or {}
+        # where words are split by the usual pattern and nothing else happens to them, a single word can go to the model at once
+        plain = before.get("type") == "ByteLevel" and before.get("use_regex") and not before.get("add_prefix_space")
+        self.direct = bool(plain) and not parts["normalizer"] and not any(token["content"].strip().isalpha() for token in parts["added_tokens"])
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.memory:
@@ -77,10 +92,22 @@ class Encoder(dict):
             self.clear()
         ids = self.older.get(piece)
         if ids is None:
-            ids = self.bytes_of(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+            ids = self.bytes_of(self.tokenizer.encode(piece, add_special_tokens=False).ids) if not self.direct else self.parts(piece)
         self[piece] = ids
         return ids
 
+    def parts(self, piece: str) -> bytes:
+        """The ids of a piece in which a word and the punctuation after it are tokens apart."""
+        word = piece.rstrip(",.;:!?")
+        # letters of other scripts may be newer than the tokenizer's own tables
+        if not word or max(word) > "\u024f":
+            pass
+        elif len(word) < len(piece) and word[-1].isalpha():
+            return self[word] + self[piece[len(word) :]]
+        elif len(word) == len(piece) and (word.isalpha() or word[0] == " " and word[1:].isalpha()):
+            return self.bytes_of([token.id for token in self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_LETTERS))])
+        return self.bytes_of(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+
     def bytes_of(self, ids: list[int]) -> bytes:
         return np.array(ids, f"<u{self.width}").tobytes() if sys.byteorder == "big" else array(self.kind, ids).tobytes()
 
@@ -89,26 +116,27 @@ class Encoder(dict):
 
 
 @cache
-def encoder_of(tokenizer_file: str) -> Encoder:
+def encoder_of(tokenizer_file: str, memory: int = 200_000) -> Encoder:
     """One encoder per worker process, so that what it remembers serves all its tasks."""
-    return Encoder(tokenizer_file)
+    return Encoder(tokenizer_file, memory)
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id_column: str = "doc_id", text_column: str = "text",
+                 memory: int = 200_000) -> DataFrame:
     """Tokenize ``docs`` and write them to ``folder`` in ascending id order, one shard per range of ids.
 
     A null text is an empty one, and every document ends with ``end_id``. Rows without an id come first.
     Returns the manifest: per shard, ``shard`` (its place), ``file``, ``documents``, ``tokens`` and
     ``start`` (tokens in all shards before it). A shard gets its name only when it is complete, and
     a task that is run again replaces it with the same bytes. ``folder`` may be any location that pyarrow
-    opens and all executors share.
+    opens and all executors share. Every Python worker remembers the ids of ``memory`` to twice as many words, at some 200 bytes each.
     """
     ordered = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).repartitionByRange("id").sortWithinPartitions("id")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
         place = TaskContext.get().partitionId()
-        encoder, name, attempt = encoder_of(tokenizer_file), f"{base}/shard-{place:06d}", uuid.uuid4().hex
+        encoder, name, attempt = encoder_of(tokenizer_file, memory), f"{base}/shard-{place:06d}", uuid.uuid4().hex
         end = encoder.bytes_of([end_id])
         documents = tokens = offset = 0
         data = index = None

@@ -53,10 +53,12 @@ def with_row_keys(df: DataFrame, *columns: Column | str) -> DataFrame:
     if not _lies_in_files(df):
         df, columns = saved(df.select(*columns), "keyed-rows"), ("*",)
     names = df.select(*columns).columns
-    rows = df.select(*columns, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
-    files = df.select(F.col("_metadata.file_path").alias("_file")).distinct()
-    files = saved(files.select("_file", F.row_number().over(Window.orderBy("_file")).cast("long").alias("_number")), "row-files")
-    return rows.join(F.broadcast(files), "_file").select(*names, (F.shiftleft("_number", 40) + F.col("_place")).alias(ROW_KEY))
+    # longer than any name in the table, and so different from all
+    file, place, number = (f"{max(names, key=len)}_{part}" for part in ("file", "place", "number"))
+    rows = df.select(*columns, F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(place))
+    files = df.select(F.col("_metadata.file_path").alias(file)).distinct()
+    files = saved(files.select(file, F.row_number().over(Window.orderBy(file)).cast("long").alias(number)), "row-files")
+    return rows.join(F.broadcast(files), file).select(*names, (F.shiftleft(number, 40) + F.col(place)).alias(ROW_KEY))
 
 
 def small_batches(spark: SparkSession) -> None:
