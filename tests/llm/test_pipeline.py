@@ -41,8 +41,9 @@ def test_filters_treat_repeated_rows_and_missing_ids_like_all_others(spark, scra
     abusive = [f"{sentence(rng, 30)} you {word} {sentence(rng, 20)}" for word in ("grobian", "lump", "grobian lump") * 20]
     question, base = sentence(rng, 20), sentence(rng, 80)
     near, leaked = [f"{base} {end}" for end in ("one", "two", "three")], f"{question} {sentence(rng, 40)}"
-    kind = "doc_id long, text string, lang string, source string, n_chars long"
-    write = lambda rows, name: spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], kind).repartition(3).write.parquet(f"{scratch}/{name}")
+    # extra columns with names that row keys once used for themselves
+    kind = "doc_id long, text string, lang string, source string, n_chars long, _file string, _place int"
+    write = lambda rows, name: spark.createDataFrame([(i, t, "en", "s", len(t or ""), "f", 1) for i, t in rows], kind).repartition(3).write.parquet(f"{scratch}/{name}")
     left = lambda stage, name: sorted(((r.doc_id, r.text) for r in stage(spark, spark.read.parquet(f"{scratch}/{name}"), scratch).collect()), key=repr)
     spark.createDataFrame([(i, 1, int(i >= 120)) for i in range(180)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
