@@ -114,10 +114,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, orders
 
     window = max(k + 1, int(np.ceil(reach * index.count())))
     block = lambda rank: F.floor(rank / BLOCK).cast("long")
-    candidates = ranked.join(index.select("id", "vector"), "id").select(F.col("curve").alias("order"), block(F.col("rank")).alias("part"), F.col("id").alias("found"), F.col("vector").alias("value"))
+    # a block is met by the queries of its surroundings; the more there are, the more tasks share them
+    shares = max(1, int(np.ceil(first.count() * min(1.0, 2 * reach) / BLOCK)))
+    candidates = ranked.join(index.select("id", "vector"), "id").select(
+        F.col("curve").alias("order"), block(F.col("rank")).alias("part"), F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("slice"), F.col("id").alias("found"), F.col("vector").alias("value"))
     around = F.sequence(block(F.greatest(F.col("rank") - window, F.lit(0))), block(F.col("rank") + window))
-    searches = ranked.join(first, "id").select("curve", F.explode(around).alias("block"), "id", "vector")
-    found = searches.groupBy("curve", "block").cogroup(candidates.groupBy("order", "part")).applyInPandas(_nearest(k + 1), "query long, id long, score double")
+    searches = ranked.join(first, "id").select("curve", F.explode(around).alias("block"), F.pmod(F.xxhash64("id"), F.lit(shares)).cast("int").alias("share"), "id", "vector")
+    found = searches.groupBy("curve", "block", "share").cogroup(candidates.groupBy("order", "part", "slice")).applyInPandas(_nearest(k + 1), "query long, id long, score double")
     merged = found.distinct().withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy("score", "id"))).where(F.col("place") <= k + 1)
 
     answers = asked.join(first, "vector").select("query", F.col("id").alias("searched")).join(merged.withColumnRenamed("query", "searched"), "searched").where("id != query")

@@ -108,7 +108,7 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their runs of four words; the first document of each group is kept."""
     found = nearduplicates.near_duplicates(table(spark, root, "documents"), size=4)
     return found.select(
-        F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"), F.col("id").eqNullSafe(F.col("component")).alias("kept")
+        F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"), F.col("first").alias("kept")
     )
 
 

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from tagtrends.llm import decontamination, hilbert, language, mixing, nearduplicates, neighbours, passages, phrasededup, quality, records, suffixdedup, toxicity
+from tagtrends.llm import components, decontamination, hilbert, language, mixing, nearduplicates, neighbours, passages, phrasededup, quality, records, suffixdedup, toxicity
 from tests.conftest import data_dir
 
 WORDS = [f"{a}{b}" for a in ("ka", "mo", "ri", "te", "su") for b in ("n", "la", "po", "xi", "de", "r", "ge", "")]
@@ -109,6 +109,40 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch):
     assert rows == {i: (len(sets[i]), parent[i]) for i in range(len(texts))}
 
 
+def test_components_match_brute_force(spark):
+    rng = random.Random(2)
+    links = [(i, i + 1) for i in range(100, 140)] + [(200, i) for i in range(201, 230)] + [(rng.randrange(80), rng.randrange(80)) for _ in range(50)] + [(5, 5), (300, 301), (301, 300)]
+    label = {x: x for link in links if link[0] != link[1] for x in link}
+    for _ in label:
+        for a, b in links:
+            if a != b:
+                label[a] = label[b] = min(label[a], label[b])
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert sorted(map(tuple, found.collect())) == sorted(label.items())
+    assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_groups_of_near_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(nearduplicates, "BLOCK", 8)
+    one_bucket = spark.createDataFrame([(i, 7, 400) for i in range(400)], "id long, key long, members long")
+    assert nearduplicates._gatherings(one_bucket).count() <= 400 + 50 * nearduplicates.SPEAKERS
+    groups = spark.createDataFrame([(i, 0) for i in range(396)], "node long, component long")
+    meeting = nearduplicates._open_blocks(one_bucket, groups)
+    # the four nodes outside the group meet each of its 50 blocks, whose nodes go nowhere else
+    assert meeting.where("id < 396").count() == 396 and meeting.where("id = 399").count() == 51
+    assert nearduplicates._open_blocks(one_bucket, groups.unionByName(spark.createDataFrame([(i, 0) for i in range(396, 400)], groups.schema))).count() == 0
+
+
+def test_near_duplicates_without_an_id_are_linked(spark):
+    rng = random.Random(12)
+    base, other = sentence(rng, 80), sentence(rng, 80)
+    rows = [(None, f"{base} one"), (4, f"{base} two"), (None, f"{other} one"), (None, f"{other} two"), (None, None), (6, "")]
+    found = nearduplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.id, r["first"]) for r in found if r.component == 4} == {(4, True), (None, False)}
+    alone = [r for r in found if r.component >= nearduplicates.NO_ID and r.n]
+    assert len(alone) == 2 and len({r.component for r in alone}) == 1 and sum(r["first"] for r in alone) == 1
+
+
 def test_benchmark_items_and_their_offsets(spark):
     item = " ".join(f"Word{i}" for i in range(15))
     docs = spark.createDataFrame(
