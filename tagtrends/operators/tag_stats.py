@@ -246,7 +246,8 @@ def tag_cooccurrence(posts: DataFrame, tags: DataFrame) -> DataFrame:
 
     Pairs come from each question's own tag list (a handful of names), generated with array
     functions in binary name order, so no tag's questions are ever paired with each other.
-    Pair counts and per-tag question counts are single aggregations with map-side combining.
+    Pair counts and per-tag question counts are single aggregations with map-side combining; the
+    dictionary is joined to the counts.
     """
     names = tags.select("community", F.col("tag_name").alias("tag")).distinct()
     questions = _questions(posts).select("community", "post_id", F.array_sort("tags").alias("t"))
@@ -264,16 +265,12 @@ def tag_cooccurrence(posts: DataFrame, tags: DataFrame) -> DataFrame:
             )
         ).alias("p"),
     ).select("community", "p.tag_a", "p.tag_b")
-    in_dict = (
-        pairs.join(names.withColumnRenamed("tag", "tag_a"), ["community", "tag_a"], "left_semi")
-        .join(names.withColumnRenamed("tag", "tag_b"), ["community", "tag_b"], "left_semi")
-    )
-    both = in_dict.groupBy("community", "tag_a", "tag_b").agg(F.count(F.lit(1)).alias("questions"))
+    both = pairs.groupBy("community", "tag_a", "tag_b").agg(F.count(F.lit(1)).alias("questions"))
     per_tag = (
         questions.select("community", F.explode("t").alias("tag"))
-        .join(names, ["community", "tag"], "left_semi")
         .groupBy("community", "tag")
         .agg(F.count(F.lit(1)).alias("_n"))
+        .join(names, ["community", "tag"], "left_semi")
     )
     joined = both.join(
         per_tag.select("community", F.col("tag").alias("tag_a"), F.col("_n").alias("_na")), ["community", "tag_a"]
