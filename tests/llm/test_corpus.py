@@ -197,7 +197,8 @@ def test_hilbert_curve_visits_neighbouring_cells():
         assert (np.abs(np.diff(walk, axis=0)).sum(axis=1) == 1).all()
 
 
-def test_nearest_neighbours(spark, monkeypatch):
+@pytest.mark.parametrize("reach", [0.07, 0.5])  # with the wider one, several tasks share the queries of a block
+def test_nearest_neighbours(spark, monkeypatch, reach):
     monkeypatch.setattr(neighbours, "BLOCK", 32)
     rng = np.random.default_rng(0)
     x = (rng.normal(size=(40, 1, 12)) * 5 + rng.normal(size=(40, 25, 12))).reshape(-1, 12).astype(np.float32)
@@ -206,7 +207,7 @@ def test_nearest_neighbours(spark, monkeypatch):
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + odd
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     found = {}
-    for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0).orderBy("query", "rank").collect():
+    for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, reach=reach).orderBy("query", "rank").collect():
         found.setdefault(r.query, []).append((r.id, r.score))
     hits = total = 0
     assert sorted(found) == list(range(0, 1000, 20))
