@@ -51,22 +51,32 @@ def tag_activity_anomalies(activity: DataFrame, start: str, end: str, least: flo
     return scored.where(F.abs("score") >= least).select("community", "tag", "day", F.col("n").alias("activity"), "usual", "spread", "score")
 
 
-def tag_trend_breaks(activity: DataFrame, start: str, end: str) -> DataFrame:
-    """(community, tag, break_start, share_before, share_after, explained): when a tag's share of its site moved to a new level.
+def weekly_shares(activity: DataFrame, start: str, end: str) -> tuple[DataFrame, int, int]:
+    """(community, tag, week, share) without gaps, and the first and the last week.
 
-    The whole weeks within [start, end] (seven days each, counted from 1970-01-01) are cut in two where the shares of
-    both parts lie closest to their own means; of equally good cuts the first one counts. ``explained`` is the part of the share's variation
-    that the two levels account for: near 1 for a clean step, near 0 for mere noise. Tags with an unvarying share are absent.
+    Weeks are the whole ones within [start, end], seven days each and numbered from 1970-01-01. A tag's share is its part of all the
+    site's tag activity in the week, 0 in weeks without any.
     """
     first, last = -(-(parse_date(start) - EPOCH).days // 7), ((parse_date(end) - EPOCH).days + 1) // 7 - 1
-    weeks, week = last - first + 1, F.floor(F.datediff("day", F.lit(EPOCH)) / 7)
+    week = F.floor(F.datediff("day", F.lit(EPOCH)) / 7)
     bounds = [EPOCH + timedelta(7 * first), EPOCH + timedelta(7 * last + 6)]
     counts = daily_tag_activity(activity, *map(str, bounds)).groupBy("community", "tag", week.alias("week")).agg(F.sum("n").alias("n"))
     shares = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("community", "week")))
     every = shares.select("community", "tag").distinct().select("community", "tag", F.explode(F.sequence(F.lit(first).cast("bigint"), F.lit(last).cast("bigint"))).alias("week"))
-    of_tag = Window.partitionBy("community", "tag")
-    so_far = of_tag.orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
     dense = every.join(shares, ["community", "tag", "week"], "left").withColumn("share", F.coalesce("share", F.lit(0.0)))
+    return dense.select("community", "tag", "week", "share"), first, last
+
+
+def tag_trend_breaks(activity: DataFrame, start: str, end: str) -> DataFrame:
+    """(community, tag, break_start, share_before, share_after, explained): when a tag's share of its site moved to a new level.
+
+    The whole weeks within [start, end] (seven days each, counted from 1970-01-01) are cut in two where the shares of
+    both parts lie closest to their own means; of equally good cuts the first one counts. ``explained`` is the part of the share's variation
+    that the two levels account for: near 1 for a clean step, near 0 for mere noise. Tags with an unvarying share are absent.
+    """
+    dense, first, last = weekly_shares(activity, start, end)
+    weeks, of_tag = last - first + 1, Window.partitionBy("community", "tag")
+    so_far = of_tag.orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
 
     # the cut that leaves the least variation within the parts is the one with the most between them
     before, after = F.col("week") - first, last + 1 - F.col("week")
@@ -104,7 +114,7 @@ paired AS (
 scored AS (SELECT community, tag, day, n AS activity, usual, median(abs(earlier - usual)) AS spread FROM paired GROUP BY ALL)
 SELECT *, (activity - usual) / greatest(1, spread, sqrt(usual)) AS score FROM scored WHERE abs((activity - usual) / greatest(1, spread, sqrt(usual))) >= 4"""
 
-TAG_TREND_BREAKS_SQL = f"""WITH {_NAMED},
+WEEKLY_SHARES_CTE = f"""WITH {_NAMED},
 bounds AS (SELECT CAST(ceil((DATE '{{start}}' - DATE '1970-01-01') / 7) AS INT) AS lo, CAST(floor((DATE '{{end}}' - DATE '1970-01-01' + 1) / 7) - 1 AS INT) AS hi),
 counts AS (SELECT community, tag, CAST(floor((day - DATE '1970-01-01') / 7) AS INT) AS w, count(*) AS n FROM named WHERE day IS NOT NULL GROUP BY ALL),
 inside AS (SELECT community, tag, w, n FROM counts, bounds WHERE w BETWEEN lo AND hi),
@@ -113,7 +123,9 @@ dense AS (
   SELECT t.community, t.tag, g.w, coalesce(i.n / s.total, 0) AS x
   FROM (SELECT DISTINCT community, tag FROM inside) t CROSS JOIN (SELECT unnest(range(lo, hi + 1)) AS w FROM bounds) g
   LEFT JOIN inside i ON i.community = t.community AND i.tag = t.tag AND i.w = g.w LEFT JOIN totals s ON s.community = t.community AND s.w = g.w
-),
+)"""
+
+TAG_TREND_BREAKS_SQL = f"""{WEEKLY_SHARES_CTE},
 cuts AS (
   SELECT a.community, a.tag, a.w, avg(b.x) FILTER (WHERE b.w < a.w) AS share_before, avg(b.x) FILTER (WHERE b.w >= a.w) AS share_after,
     var_pop(b.x) FILTER (WHERE b.w < a.w) * count(*) FILTER (WHERE b.w < a.w) + var_pop(b.x) FILTER (WHERE b.w >= a.w) * count(*) FILTER (WHERE b.w >= a.w) AS inner_sum,

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrends.operators import graph, linkrank, network, quality, reports, retagging, sketches, survival, synonyms, tag_stats, topics, users, weekly
+from tagtrends.operators import backtest, graph, linkrank, network, quality, reports, retagging, sketches, survival, synonyms, tag_stats, tagsets, topics, users, weekly
 from tagtrends.operators.activity import tag_activity as _tag_activity
 from tagtrends.operators.popularity import (
     daily_kind_counts as _daily_kind_counts,
@@ -465,6 +465,16 @@ def tag_communities(spark: SparkSession, root: str) -> DataFrame:
     return topics.tag_communities(_busy_activity(spark, root))
 
 
+def tag_share_backtest(spark: SparkSession, root: str, cfg: ReportConfig = STANDARD) -> DataFrame:
+    """How well four ways to forecast each tag's weekly share would have done, up to four weeks ahead."""
+    return backtest.tag_share_backtest(_busy_activity(spark, root), cfg.start, cfg.end)
+
+
+def frequent_tag_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of two or more tags that at least three of a site's questions hold."""
+    return tagsets.frequent_tag_sets(open_dump(spark, root).posts)
+
+
 def tag_synonym_merge(spark: SparkSession, root: str, cfg: ReportConfig = STANDARD) -> DataFrame:
     """Popularity of every site's tags with synonyms folded into the tag they stand for."""
     names = spark.read.parquet(f"{root.rstrip('/')}/tag_synonyms.parquet")

@@ -6,7 +6,7 @@ import pytest
 
 from tagtrends.operators import analysis_sql as A
 from tagtrends.operators import popularity_sql as P
-from tagtrends.operators import survival as S, users as U, weekly as W
+from tagtrends.operators import backtest as B, survival as S, tagsets as T, users as U, weekly as W
 from tagtrends.plans import catalog as C
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
@@ -78,6 +78,8 @@ CASES = {
     "answer_survival_by_tag": (C.answer_survival_by_tag, S.ANSWER_SURVIVAL_BY_TAG_SQL),
     "tag_activity_anomalies": (C.tag_activity_anomalies, W.TAG_ACTIVITY_ANOMALIES_SQL),
     "tag_trend_breaks": (C.tag_trend_breaks, W.TAG_TREND_BREAKS_SQL),
+    "tag_share_backtest": (C.tag_share_backtest, B.TAG_SHARE_BACKTEST_SQL),
+    "frequent_tag_sets": (C.frequent_tag_sets, T.FREQUENT_TAG_SETS_SQL),
     "unknown_tags": (C.unknown_tags, A.UNKNOWN_TAGS_SQL),
     "tag_count_audit": (C.tag_count_audit, A.TAG_COUNT_AUDIT_SQL),
     "orphan_activity": (C.orphan_activity, A.ORPHAN_ACTIVITY_SQL),
@@ -109,7 +111,7 @@ def test_matches_sql_on_smallest_sample(spark, name):
     "name",
     ["relative_popularity", "merge_post_versions", "post_tags", "orphan_activity", "unknown_tags", "tag_count_audit",
      "tag_cooccurrence", "dump_quality_report", "tag_contributor_flow", "answer_survival_by_tag", "tag_activity_anomalies", "tag_trend_breaks",
-     "user_sessions", "dump_lines_free_loaders"],
+     "tag_share_backtest", "frequent_tag_sets", "user_sessions", "dump_lines_free_loaders"],
 )
 def test_matches_sql_on_odd_rows(spark, name):
     from tests.conftest import odd_dir

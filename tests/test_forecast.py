@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tagtrends.functions import SHARE_COLUMNS
+from tagtrends.operators.backtest import tag_share_backtest
 from tagtrends.operators.forecast import tag_share_forecast
 from tagtrends.operators.reports import zero_fill
 from tagtrends.plans import catalog
@@ -38,3 +39,17 @@ def test_held_out_windows_are_forecast_better_than_by_the_last_share(spark):
         errors.append(joined.agg(square("forecast_share"), square("before"), F.sum("actual")).first())
     assert all(abs(total - 1) < 1e-6 for *_, total in errors)
     assert sum(error for error, *_ in errors) < sum(repeated for _, repeated, _ in errors)
+
+
+def test_backtest_knows_which_method_fits_a_series(spark):
+    # made up: one tag grows by an activity a week, the other has the rest of the site's hundred
+    days = [dt.date(2020, 1, 2) + dt.timedelta(days=7 * i) for i in range(60)]
+    rows = [("s", "q", 100 * i + n, "<grows>" if n < i + 10 else "<rest>", f"{day}T00:00:00.000") for i, day in enumerate(days) for n in range(100)]
+    schema = "community string, kind string, source_id long, tags string, creation_date string"
+    found = tag_share_backtest(spark.createDataFrame(rows + rows[:9], schema), str(days[0]), str(days[-1] + dt.timedelta(days=6)), horizon=2)
+    got = {(r.tag, r.method, r.horizon): r for r in found.collect()}
+    assert len(got) == 2 * 4 * 2 and {r.forecasts for r in got.values()} == {60 - 51 - 2}
+    assert got["grows", "trend", 2].rms_error < 1e-9 and abs(got["grows", "trend", 2].skill - 1) < 1e-9
+    assert abs(got["grows", "last", 2].bias + 0.02) < 1e-9 and got["grows", "last", 2].skill == 0
+    assert abs(got["rest", "season", 1].bias - 0.52) < 1e-9 and got["rest", "season", 1].skill < 0
+    assert tag_share_backtest(spark.createDataFrame([], schema), "2020-01-01", "2021-12-31").count() == 0

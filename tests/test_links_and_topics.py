@@ -7,6 +7,7 @@ import pytest
 
 from tagtrends.operators import linkrank
 from tagtrends.operators.linkrank import question_link_rank
+from tagtrends.operators.tagsets import frequent_tag_sets
 from tagtrends.operators.topics import tag_communities
 
 
@@ -55,3 +56,15 @@ def test_tags_that_share_questions_form_topics(spark):
     topics = {(r.community, r.tag): (r.topic, r.topic_tags) for r in found}
     assert topics == {("one", t): ("a", 5) for t in "abcde"} | {("one", t): ("v", 5) for t in "vwxyz"} | {("two", t): ("b", 2) for t in "bc"}
     assert tag_communities(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_tag_sets_of_any_size(spark):
+    schema = "community string, id long, post_type_id int, parent_id long, tags string, creation_date string, last_activity_date string"
+    lists = {"a": ["<x><y><z>"] * 3 + ["<z><y>", "<x>", "<x><x>", None, "<>"], "b": ["<x><y>"] * 2}
+    rows = [(site, i, 1, None, tags, "2020-01-01T00:00:00.000", "2020-01-01T00:00:00.000") for site, some in lists.items() for i, tags in enumerate(some)]
+    found = {(r.community, *r.tags): r for r in frequent_tag_sets(spark.createDataFrame(rows + rows[:3], schema)).collect()}
+    assert {key: (r.n_tags, r.questions, r.closed) for key, r in found.items()} == {
+        ("a", "x", "y"): (2, 3, False), ("a", "x", "z"): (2, 3, False), ("a", "y", "z"): (2, 4, True), ("a", "x", "y", "z"): (3, 3, True)}
+    # of seven questions with a list, an empty one included, five hold x, four y and four z
+    assert abs(found["a", "y", "z"].lift - 4 / (7 * 4 / 7 * 4 / 7)) < 1e-9 and abs(found["a", "x", "y", "z"].lift - 3 / (7 * 5 / 7 * 4 / 7 * 4 / 7)) < 1e-9
+    assert frequent_tag_sets(spark.createDataFrame([], schema)).count() == 0
