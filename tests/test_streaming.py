@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from tagtrends.operators.popularity import network_relative_popularity
 from tagtrends.schemas import STAGED
 from tagtrends.sources.staged import Dump
@@ -17,6 +19,7 @@ from tagtrends.streaming.jobs import (
     start_post_merge,
     start_relative_popularity,
 )
+from tagtrends.streaming.sessions import read_user_sessions, start_user_sessions
 from tests.oracle import rows_of
 
 # Made-up rows. Arrival 1: a comment on a post that is not there yet, and a question.
@@ -110,3 +113,21 @@ def test_a_stop_between_windows_leaves_none_out(spark, scratch):
     batch = Dump({t: (lambda t=t: spark.read.parquet(sources[t])) for t in sources} | {"tags": lambda: tags})
     expected = network_relative_popularity(batch, "2020-01-01", "2020-12-31", "8 weeks", "any_kind").drop("window")
     assert run("stopped") == sorted(rows_of(expected), key=repr)
+
+
+def test_sessions_are_written_once_they_have_ended(spark, scratch):
+    # made-up writing of user 7: copies and a later version count once, 30 minutes after the last event is still in time
+    sources = {name: os.path.join(scratch, "in", name) for name in ("posts", "comments")}
+    post = lambda i, user, minute, day=1, edited=1: ("s", i, 1, user, f"2020-01-{day:02}T10:{minute:02}:00.000", f"2020-01-{edited:02}T10:00:00.000")
+    comment = lambda i, user, minute, day=1: ("s", i, 1, user, f"2020-01-{day:02}T10:{minute:02}:00.000")
+
+    def arrive(posts, comments):
+        _frame(spark, "posts", posts, ["community", "id", "post_type_id", "owner_user_id", "creation_date", "last_activity_date"]).coalesce(1).write.mode("append").parquet(sources["posts"])
+        _frame(spark, "comments", comments, ["community", "id", "post_id", "user_id", "creation_date"]).coalesce(1).write.mode("append").parquet(sources["comments"])
+        start_user_sessions(spark, sources, os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint"), max_files_per_trigger=1).awaitTermination()
+        clock = lambda name: F.date_format(name, "dd HH:mm")
+        return sorted(tuple(r) for r in read_user_sessions(spark, os.path.join(scratch, "out")).select("user_id", clock("session_start"), clock("session_end"), "events").collect())
+
+    assert arrive([post(1, 7, 30), post(1, 7, 30), post(2, None, 1)], [comment(1, 7, 59), ("s", 2, 1, 8, "N/A")]) == []
+    assert arrive([post(3, 7, 0), post(4, 8, 0, day=3)], []) == [(7, "01 10:00", "01 10:59", 3)]
+    assert arrive([post(1, 7, 30, edited=4), post(5, 8, 31, day=3), post(6, 9, 0, day=9)], [comment(3, 8, 30, day=3)]) == [(7, "01 10:00", "01 10:59", 3), (8, "03 10:00", "03 10:31", 3)]
