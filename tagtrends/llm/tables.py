@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -15,6 +16,8 @@ from tagtrends.session import checkpoint_dir
 WORD = r"[^\x20\x09-\x0D]+"
 #: The column that :func:`with_row_keys` adds.
 ROW_KEY = "_row_key"
+#: The folders that :func:`saved` wrote for the result that :func:`saved_alone` is building.
+_steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -29,10 +32,31 @@ def shared_folder(spark: SparkSession, name: str) -> str:
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to shared storage and read back: later uses neither recompute it nor depend on its executors."""
     path = shared_folder(df.sparkSession, name)
+    steps = _steps.get()
+    if steps is not None:
+        steps.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved_alone(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """What ``build`` returns, :func:`saved`; the tables that were saved on the way to it are deleted once it is written.
+
+    They can be several times as large as the input. If ``build`` or the write fails, they stay, for a look at what went wrong.
+    """
+    steps: list[str] = []
+    before = _steps.set(steps)
+    try:
+        df = build()
+    finally:
+        _steps.reset(before)
+    result = saved(df, name)
+    for step in steps:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(step)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return result
+
+
 def _lies_in_files(df: DataFrame) -> bool:
     """Whether ``df`` is a table just as its files hold it, so that a place in a file names one row."""
     if not df._jdf.queryExecution().analyzed().children().isEmpty():

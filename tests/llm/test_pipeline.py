@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
+from urllib.parse import urlparse
+
+import pytest
 
 import corpus_pipeline
+from tagtrends.llm.tables import saved, saved_alone
 from tests.llm.test_corpus import sentence
 
 
@@ -66,3 +71,24 @@ def test_mix_takes_a_part_of_the_documents_without_an_id(spark, scratch):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     # weights 5 and 2: source b should give two sevenths of the 600 documents
     assert abs(corpus_pipeline.mix_sources(spark, docs, scratch).where("source = 'b'").count() - 600 * 2 / 7) <= 2
+
+
+def test_tables_on_the_way_to_a_result_are_deleted_and_no_others(spark):
+    exists = lambda df: os.path.exists(urlparse(df_files[df][0]).path)
+    earlier, steps = saved(spark.range(5), "earlier"), []
+
+    def build():
+        steps.append(saved(earlier.where("id > 1"), "step"))
+        steps.append(saved_alone(spark, lambda: saved(steps[0], "inner").where("id > 2"), "part"))
+        return steps[1].join(earlier, "id")
+
+    def fail():
+        steps.append(saved(earlier, "step"))
+        raise ValueError
+
+    result = saved_alone(spark, build, "result")
+    with pytest.raises(ValueError):
+        saved_alone(spark, fail, "result")
+    df_files = {df: df.inputFiles() for df in (earlier, result, *steps)}
+    assert [exists(df) for df in (earlier, result, *steps)] == [True, True, False, False, True]
+    assert sorted(r.id for r in result.collect()) == [3, 4]
