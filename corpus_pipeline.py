@@ -2,15 +2,17 @@
 
 Each stage gets the documents that its predecessor kept and returns those that go on; the last one
 writes token files and returns what they hold. Between stages the documents are written to shared
-storage, so a lost executor or a stop costs one stage at most.
+storage, so a lost executor or a stop costs one stage at most. What a stage wrote for its own use is deleted once its result is there.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagtrends.llm import decontamination, mixing, nearduplicates, queries, toxicity
-from tagtrends.llm.tables import ROW_KEY, saved, table, with_row_keys
+from tagtrends.llm.tables import ROW_KEY, saved, saved_alone, table, with_row_keys
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -67,5 +69,5 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the documents under ``root``."""
     docs = table(spark, root, "documents")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, root), name.replace(" ", "-"))
+        docs = saved_alone(spark, partial(stage, spark, docs, root), name.replace(" ", "-"))
     return docs
