@@ -95,8 +95,10 @@ def store_batch(batch: DataFrame, batch_id: int, rows_path: str) -> None:
 
 def replace_partitions(result: DataFrame, output_path: str, partition_columns: list[str]) -> None:
     """Write ``result`` replacing only the output partitions it holds rows for, one file each."""
+    # a number of its own, or adaptive execution would leave thousands of small files to few tasks
+    tasks = result.sparkSession.sparkContext.defaultParallelism * 2
     (
-        result.repartition(*[F.col(c) for c in partition_columns])
+        result.repartition(tasks, *[F.col(c) for c in partition_columns])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_columns)

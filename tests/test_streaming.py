@@ -131,3 +131,11 @@ def test_sessions_are_written_once_they_have_ended(spark, scratch):
     assert arrive([post(1, 7, 30), post(1, 7, 30), post(2, None, 1)], [comment(1, 7, 59), ("s", 2, 1, 8, "N/A")]) == []
     assert arrive([post(3, 7, 0), post(4, 8, 0, day=3)], []) == [(7, "01 10:00", "01 10:59", 3)]
     assert arrive([post(1, 7, 30, edited=4), post(5, 8, 31, day=3), post(6, 9, 0, day=9)], [comment(3, 8, 30, day=3)]) == [(7, "01 10:00", "01 10:59", 3), (8, "03 10:00", "03 10:31", 3)]
+
+
+def test_many_small_result_folders_are_shared_out(spark, scratch):
+    from tagtrends.streaming.activity_stream import replace_partitions
+
+    replace_partitions(spark.range(400).selectExpr("id", "id % 40 AS month"), f"{scratch}/out", ["month"])
+    writers = {name.split("-")[1] for _, _, names in os.walk(f"{scratch}/out") for name in names if name.startswith("part-")}
+    assert len(writers) > 4 and spark.read.parquet(f"{scratch}/out").count() == 400
