@@ -86,6 +86,7 @@ def store_batch(batch: DataFrame, batch_id: int, rows_path: str) -> None:
     """Store one micro-batch's rows, replacing any earlier attempt of the same batch."""
     (
         batch.withColumn("batch", F.lit(batch_id))
+        .hint("rebalance", "table", "community")  # or every task would write a small file for every site
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("table", "community", "batch")

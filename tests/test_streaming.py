@@ -139,3 +139,12 @@ def test_many_small_result_folders_are_shared_out(spark, scratch):
     replace_partitions(spark.range(400).selectExpr("id", "id % 40 AS month"), f"{scratch}/out", ["month"])
     writers = {name.split("-")[1] for _, _, names in os.walk(f"{scratch}/out") for name in names if name.startswith("part-")}
     assert len(writers) > 4 and spark.read.parquet(f"{scratch}/out").count() == 400
+
+
+def test_a_batch_is_stored_in_few_files(spark, scratch):
+    from tagtrends.streaming.activity_stream import store_batch
+
+    batch = spark.range(0, 400, 1, 8).selectExpr("'posts' AS table", "concat('s', id % 5) AS community", "id")
+    store_batch(batch, 0, f"{scratch}/rows")
+    assert sum(name.endswith(".parquet") for _, _, names in os.walk(f"{scratch}/rows") for name in names) == 5
+    assert spark.read.parquet(f"{scratch}/rows").count() == 400
